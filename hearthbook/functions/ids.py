@@ -75,3 +75,32 @@ def assign_ids(df: DataFrame, order_col: str, id_col: str, last_id: int = 0) ->
     out = prefix_offsets(df, order_col)
     return out.withColumn(id_col, (F.col("rank_before") + F.lit(last_id + 1)).cast("long")) \
         .drop("rank_before")
+
+
+def global_positions(df: DataFrame, order_cols: list, position_col: str = "position",
+                     checkpoint: bool = True) -> DataFrame:
+    """Add the 1-based place of each row in a total order given by ``order_cols``.
+
+    The sort is a distributed range sort.  Each row's id from
+    ``monotonically_increasing_id`` holds its partition and its place inside
+    the partition; the ids are materialised once (a reliable checkpoint), then
+    per-partition row counts give running offsets.  Only one row per sorted
+    partition is ever ordered globally.
+    """
+    from hearthbook.session import checkpoint_dir
+
+    ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    if checkpoint:
+        checkpoint_dir(df.sparkSession)
+        ordered = ordered.checkpoint(eager=True)
+    low_bits = (1 << 33) - 1
+    keyed = ordered.withColumn("_pid", F.shiftright("_mid", 33)) \
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(low_bits)))
+    counts = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(running), F.lit(0))
+                            .alias("_off"))
+    # One row per sorted partition: a bound fixed by the partition count.
+    out = keyed.join(F.broadcast(offsets), "_pid")
+    out = out.withColumn(position_col, (F.col("_off") + F.col("_local") + 1).cast("long"))
+    return out.drop("_mid", "_pid", "_local", "_off")

@@ -103,7 +103,7 @@ def text_matches(search: str | None, *cols: Column) -> Column:
     """True when ``search`` is absent/empty or any column contains it ignoring case."""
     if not search:
         return F.lit(True)
-    pattern = F.lit(contains_pattern(search))
+    pattern = contains_pattern(search)
     cond = None
     for c in cols:
         m = F.coalesce(c.ilike(pattern), F.lit(False))
