@@ -19,21 +19,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 50_000
+
+
+def key_bounds(df: DataFrame, order_col: str) -> tuple:
+    """(min, max, count) of a key column; on a plain Parquet scan this is a footer read."""
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                   F.count(F.lit(1)).alias("n")).first()
+    return stats["lo"], stats["hi"], stats["n"]
 
 
 def prefix_offsets(df: DataFrame, order_col: str, weights: dict[str, str] | None = None,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET, bounds: tuple | None = None
+                   ) -> DataFrame:
     """Add, for each weight column ``w``, ``<w>_before`` = sum of ``w`` over rows
     with a smaller ``order_col`` value, plus ``rank_before`` = number of such rows.
 
     ``order_col`` must be unique and non-NULL.  ``weights`` maps an output name
-    to an integral column name.
+    to an integral column name.  ``bounds`` = (min, max, count) may come from
+    a cheaper superset of the rows (such as the raw table before filtering);
+    it only sizes the buckets.
     """
     weights = dict(weights or {})
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    lo, hi, n = bounds if bounds is not None else key_bounds(df, order_col)
     if not n:
         out = df.withColumn("rank_before", F.lit(0).cast("long"))
         for name in weights:

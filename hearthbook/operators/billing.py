@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from hearthbook.functions.money import MONEY, balance_due, effective_status, is_open
+from hearthbook.functions.dedupe import drop_repeats
 from hearthbook.operators.ledger import line, post_document_entries, explode_entries
 
 
@@ -230,7 +231,7 @@ def unbalanced_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def distinct_doc_requests(doc_requests: DataFrame) -> DataFrame:
-    return doc_requests.dropDuplicates(["seq"])
+    return drop_repeats(doc_requests)
 
 
 def split_updates(doc_requests: DataFrame, docs: DataFrame, kind: DocKind):

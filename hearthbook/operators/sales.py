@@ -18,19 +18,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from hearthbook.functions.ids import prefix_offsets
+from hearthbook.functions.ids import key_bounds, prefix_offsets
 from hearthbook.functions.joins import bounded_broadcast
 from hearthbook.functions.money import (
     MONEY, WORK, payment_account_key, percent_of, round_doc, round_ledger,
 )
+from hearthbook.functions.dedupe import drop_repeats
 from hearthbook.operators.ledger import JOURNAL_LINE_FIELDS, explode_entries, line
 
 # ---------------------------------------------------------------- validation
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``seq``: repeated deliveries of a request count once."""
-    return requests.dropDuplicates(["seq"])
+# Columns priced sales carry; reports read only these (``notes`` stays unread).
+PRICING_COLUMNS = ["seq", "at", "created_by", "customer_id", "payment_method",
+                   "discount_amount", "tax_rate", "items"]
+# What totals, per-method and per-day reports need.
+REPORT_COLUMNS = ["seq", "at", "payment_method", "discount_amount", "tax_rate", "items"]
+
+
+def distinct_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``seq``: repeated deliveries of a request count once.
+
+    ``columns`` are selected before the copies are dropped, so a report reads
+    only what it uses (the whole-row distinct would otherwise keep every
+    column alive).
+    """
+    return drop_repeats(requests.select(*columns) if columns else requests)
 
 
 def sale_reject_reason(items: Column) -> Column:
@@ -42,20 +55,20 @@ def sale_reject_reason(items: Column) -> Column:
 
 def validate_sale_requests(requests: DataFrame) -> DataFrame:
     """seq, at, accepted, reason for every distinct request."""
-    d = distinct_requests(requests)
+    d = distinct_requests(requests, ["seq", "at", "items"])
     reason = sale_reject_reason(F.col("items"))
     return d.select("seq", "at", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def accepted_requests(requests: DataFrame) -> DataFrame:
-    """Distinct requests that pass validation, with all their columns."""
-    d = distinct_requests(requests)
+def accepted_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct requests that pass validation (all columns unless ``columns`` is given)."""
+    d = distinct_requests(requests, columns)
     return d.filter(sale_reject_reason(F.col("items")).isNull())
 
 
 def sale_rejects(requests: DataFrame) -> DataFrame:
     """Quarantine rows ``(seq, reason)`` of rejected requests."""
-    d = distinct_requests(requests)
+    d = distinct_requests(requests, ["seq", "items"])
     reason = sale_reject_reason(F.col("items"))
     return d.filter(reason.isNotNull()).select("seq", reason.alias("reason"))
 
@@ -86,17 +99,23 @@ def with_exact_amounts(accepted: DataFrame) -> DataFrame:
             .withColumn("line_count", F.size("items").cast(IntegerType())))
 
 
-def price_sales(requests: DataFrame) -> DataFrame:
-    """Priced accepted sales, amounts rounded once to cents (halves away from zero)."""
-    p = with_exact_amounts(accepted_requests(requests))
-    return p.select(
-        "seq", "at", "customer_id",
+def price_sales(requests: DataFrame, columns: list[str] = PRICING_COLUMNS) -> DataFrame:
+    """Priced accepted sales, amounts rounded once to cents (halves away from zero).
+
+    ``columns`` limits what is read: a report that needs neither the customer
+    nor the cashier passes ``REPORT_COLUMNS``.
+    """
+    p = with_exact_amounts(accepted_requests(requests, columns))
+    keep = [c for c in ("customer_id", "created_by") if c in columns]
+    out = p.select(
+        "seq", "at", *[c for c in keep if c == "customer_id"],
         stored_payment_method(F.col("payment_method")).alias("payment_method"),
         round_doc(F.col("sub_x")).alias("subtotal"),
         round_doc(F.col("disc_x")).alias("discount_amount"),
         round_doc(F.col("tax_x")).alias("tax_amount"),
         round_doc(F.col("total_x")).alias("total_amount"),
-        "line_count", "created_by")
+        "line_count", *[c for c in keep if c == "created_by"])
+    return out
 
 
 def in_range(requests: DataFrame, start: dt.datetime | None, end: dt.datetime | None,
@@ -124,8 +143,8 @@ def in_range(requests: DataFrame, start: dt.datetime | None, end: dt.datetime |
 
 def assign_sale_ids(requests: DataFrame, last_id: int = 0) -> DataFrame:
     """seq, sale_id: accepted sales numbered from ``last_id + 1`` in seq order."""
-    acc = accepted_requests(requests).select("seq")
-    out = prefix_offsets(acc, "seq")
+    acc = accepted_requests(requests, ["seq", "items"]).select("seq")
+    out = prefix_offsets(acc, "seq", bounds=key_bounds(requests, "seq"))
     return out.select("seq", (F.col("rank_before") + F.lit(last_id + 1)).cast(LongType())
                       .alias("sale_id"))
 
@@ -137,7 +156,8 @@ def numbered_sales(requests: DataFrame, last_id: int = 0, last_item_id: int = 0)
     which is (seq, position) order because sale ids follow seq.
     """
     priced = with_exact_amounts(accepted_requests(requests))
-    out = prefix_offsets(priced, "seq", {"lines": "line_count"})
+    out = prefix_offsets(priced, "seq", {"lines": "line_count"},
+                         bounds=key_bounds(requests, "seq"))
     return (out.withColumn("sale_id", (F.col("rank_before") + F.lit(last_id + 1)).cast(LongType()))
             .withColumn("first_item_id",
                         (F.col("lines_before") + F.lit(last_item_id + 1)).cast(LongType()))
@@ -189,7 +209,7 @@ def cogs_exact(accepted: DataFrame, products: DataFrame) -> DataFrame:
 
 def sale_cogs(requests: DataFrame, products: DataFrame) -> DataFrame:
     """seq, cogs for accepted sales whose rounded cost of goods is positive."""
-    c = cogs_exact(accepted_requests(requests), products)
+    c = cogs_exact(accepted_requests(requests, ["seq", "items"]), products)
     c = c.select("seq", round_ledger(F.col("cogs_x")).alias("cogs"))
     return c.filter(F.col("cogs") > 0)
 
@@ -330,20 +350,26 @@ def list_sales(priced: DataFrame, customers: DataFrame, payment_method: str | No
                       F.col("line_count").cast(LongType()).alias("line_count"))
 
 
-def sale_details(sales: DataFrame, sale_items: DataFrame, customers: DataFrame) -> DataFrame:
+def sale_lines(numbered: DataFrame) -> Column:
+    """The sale's lines as an array ordered by sale_item_id (list order), built in place."""
+    return F.transform("items", lambda x, i: F.struct(
+        (F.col("first_item_id") + i).cast(LongType()).alias("sale_item_id"),
+        x["product_id"].alias("product_id"), x["description"].alias("description"),
+        x["quantity"].alias("quantity"), x["unit_price"].alias("unit_price"),
+        round_doc(_line_amount(x)).alias("subtotal")))
+
+
+def sale_details(numbered: DataFrame, customers: DataFrame) -> DataFrame:
     """Every sale with customer name, cashier and its lines ordered by id.
 
-    Lines are nested back with ``sort_array(collect_list(struct(id, ...)))``;
-    a sale has a bounded number of lines.
+    Lines are rebuilt from the request's own ``items`` array, so no line rows
+    are shuffled; only the customer name arrives through a join.
     """
-    nested = sale_items.groupBy("sale_id").agg(
-        F.sort_array(F.collect_list(F.struct(
-            "sale_item_id", "product_id", "description", "quantity", "unit_price",
-            "subtotal"))).alias("lines"))
     names = customers.select("customer_id", F.col("full_name").alias("customer_name"))
-    out = sales.join(names, "customer_id", "left").join(nested, "sale_id", "left")
-    return out.select(
+    s = numbered.join(names, "customer_id", "left")
+    return s.select(
         "sale_id", "seq", "customer_id", "customer_name",
-        F.col("created_by").alias("cashier_id"), "payment_method", "total_amount",
-        "created_at",
-        F.coalesce("lines", F.array().cast(nested.schema["lines"].dataType)).alias("lines"))
+        F.col("created_by").alias("cashier_id"),
+        stored_payment_method(F.col("payment_method")).alias("payment_method"),
+        round_doc(F.col("total_x")).alias("total_amount"),
+        F.col("at").alias("created_at"), sale_lines(numbered).alias("lines"))

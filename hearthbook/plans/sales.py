@@ -58,7 +58,7 @@ def sale_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 def accrue_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's loyalty counters after the batch of accepted sales."""
     t = Tables(spark, data_dir)
-    exact = S.with_exact_amounts(S.accepted_requests(t.sale_requests))
+    exact = S.with_exact_amounts(S.accepted_requests(t.sale_requests, S.PRICING_COLUMNS))
     return S.accrue_loyalty(t.customers, exact)
 
 
@@ -71,7 +71,7 @@ def post_sales(spark: SparkSession, data_dir: str, last_id: int = 0) -> DataFram
 def sale_outputs(t: Tables, last_id: int = 0, last_item_id: int = 0) -> dict[str, DataFrame]:
     """Every output of the sale job, derived from one accepted set."""
     numbered = _numbered(t, last_id, last_item_id)
-    exact = S.with_exact_amounts(S.accepted_requests(t.sale_requests))
+    exact = S.with_exact_amounts(S.accepted_requests(t.sale_requests, S.PRICING_COLUMNS))
     cogs = S.sale_cogs(t.sale_requests, t.products)
     journal = S.sale_journal(numbered, cogs, t.accounts)
     entries = journal.select("sale_id", "entry_date", "memo").dropDuplicates(["sale_id"]) \
@@ -106,19 +106,20 @@ def run_post_sales(spark: SparkSession, data_dir: str, out_dir: str, last_id: in
 def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with customer name, cashier and ordered lines."""
     t = Tables(spark, data_dir)
-    numbered = _numbered(t)
-    return S.sale_details(S.sales_table(numbered), S.sale_items_table(numbered), t.customers)
+    return S.sale_details(_numbered(t), t.customers)
 
 
-def _priced_in_range(t: Tables, start, end, as_of=None) -> DataFrame:
-    return S.price_sales(S.in_range(t.sale_requests, start, end, as_of))
+def _priced_in_range(t: Tables, start, end, as_of=None,
+                     columns=S.REPORT_COLUMNS) -> DataFrame:
+    return S.price_sales(S.in_range(t.sale_requests, start, end, as_of), columns)
 
 
 def list_sales(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END,
                payment_method: str | None = None, limit: int = 100) -> DataFrame:
     """The newest sales in the window with customer name and line count."""
     t = Tables(spark, data_dir)
-    return S.list_sales(_priced_in_range(t, start, end), t.customers, payment_method, limit)
+    priced = _priced_in_range(t, start, end, columns=S.PRICING_COLUMNS)
+    return S.list_sales(priced, t.customers, payment_method, limit)
 
 
 def sales_totals(spark: SparkSession, data_dir: str, start=REPORT_START,
@@ -143,7 +144,8 @@ def top_items(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT
               k: int = 5) -> DataFrame:
     """The best-selling line descriptions by revenue in the window."""
     t = Tables(spark, data_dir)
-    return S.top_items(S.accepted_requests(S.in_range(t.sale_requests, start, end)), k)
+    accepted = S.accepted_requests(S.in_range(t.sale_requests, start, end), ["seq", "items"])
+    return S.top_items(accepted, k)
 
 
 # ---------------------------------------------------------------- DuckDB statements
@@ -286,3 +288,62 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY seq) AS BIGINT) AS sale_id, seq, custome
        created_by, "at" AS created_at
 FROM rounded
 """
+
+SALE_DETAILS_SQL = f"""
+WITH {PRICED_SALES_CTE},
+numbered AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY seq) AS sale_id,
+         COALESCE(SUM(line_count) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                                        AND 1 PRECEDING), 0) AS lines_before
+  FROM rounded
+)
+SELECT CAST(n.sale_id AS BIGINT) AS sale_id, n.seq, n.customer_id, c.full_name AS customer_name,
+       n.created_by AS cashier_id, n.payment_method, n.total_amount, n."at" AS created_at,
+       list_transform(n.items, lambda x, i: struct_pack(
+         sale_item_id := CAST(n.lines_before + i AS BIGINT), product_id := x.product_id,
+         description := x.description, quantity := x.quantity, unit_price := x.unit_price,
+         subtotal := CAST(ROUND(x.quantity * x.unit_price, 2) AS DECIMAL(18,2)))) AS lines
+FROM numbered n LEFT JOIN customers c ON c.customer_id = n.customer_id
+"""
+
+_LEDGER_ROUND = "CAST(FLOOR(({x} + 0.005) * 100) / 100 AS DECIMAL(18,2))"
+
+SALE_JOURNAL_SQL = f"""
+WITH {PRICED_SALES_CTE},
+numbered AS (SELECT *, ROW_NUMBER() OVER (ORDER BY seq) AS sale_id FROM priced),
+lines AS (SELECT seq, unnest(items) AS x FROM accepted),
+cg AS (
+  SELECT l.seq, {_LEDGER_ROUND.format(x='SUM(l.x.quantity * p.cost)')} AS cogs
+  FROM lines l JOIN products p ON p.product_id = l.x.product_id AND p.cost IS NOT NULL
+  GROUP BY l.seq
+),
+cand AS (
+  SELECT n.sale_id, n."at",
+    [struct_pack(k := CASE WHEN lower(n.payment_method) IN ('card', 'bank_transfer', 'bank',
+                                                            'cheque') THEN 'bank'
+                           WHEN lower(n.payment_method) = 'credit_card' THEN 'credit_card'
+                           ELSE 'cash' END,
+                 dr := {_LEDGER_ROUND.format(x='n.total_x')}, cr := 0::DECIMAL(18,2),
+                 d := 'Sale received'),
+     struct_pack(k := 'sales_income', dr := 0::DECIMAL(18,2),
+                 cr := {_LEDGER_ROUND.format(x='n.sub_x')}, d := 'Sales revenue'),
+     struct_pack(k := 'sales_tax', dr := 0::DECIMAL(18,2),
+                 cr := {_LEDGER_ROUND.format(x='n.tax_x')}, d := 'Sales tax collected'),
+     struct_pack(k := 'discounts', dr := {_LEDGER_ROUND.format(x='n.disc_x')},
+                 cr := 0::DECIMAL(18,2), d := 'Discount given'),
+     struct_pack(k := 'cogs', dr := COALESCE(CASE WHEN cg.cogs > 0 THEN cg.cogs END,
+                                             0::DECIMAL(18,2)),
+                 cr := 0::DECIMAL(18,2), d := 'Cost of goods sold'),
+     struct_pack(k := 'inventory', dr := 0::DECIMAL(18,2),
+                 cr := COALESCE(CASE WHEN cg.cogs > 0 THEN cg.cogs END, 0::DECIMAL(18,2)),
+                 d := 'Inventory reduction')] AS ls
+  FROM numbered n LEFT JOIN cg ON cg.seq = n.seq
+),
+nz AS (SELECT sale_id, "at", list_filter(ls, lambda l: l.dr <> 0 OR l.cr <> 0) AS ls FROM cand),
+ex AS (SELECT sale_id, "at", UNNEST(ls) AS l, UNNEST(range(1, len(ls) + 1)) AS line_no FROM nz)
+SELECT CAST(ex.sale_id AS BIGINT) AS sale_id, CAST(line_no AS INTEGER) AS line_no,
+       CAST(ex."at" AS DATE) AS entry_date, 'POS Sale #' || CAST(ex.sale_id AS VARCHAR) AS memo,
+       a.account_id, l.k AS system_key, l.dr AS debit, l.cr AS credit, l.d AS description
+FROM ex LEFT JOIN (SELECT system_key, MIN(account_id) AS account_id FROM accounts
+                   WHERE system_key IS NOT NULL GROUP BY 1) a ON a.system_key = l.k
+"""

@@ -20,6 +20,8 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # MIN/MAX/COUNT over a plain Parquet scan are answered from file footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

@@ -9,6 +9,7 @@ from hearthbook.plans import billing, catalog, data_sets, expenses, purchasing,
 
 CASES = [
     (sales, ["validate_sale_requests", "price_sales", "assign_sale_ids", "sale_cogs",
+             "sale_details", "sale_journal",
              "accrue_loyalty", "post_sales", "list_sales", "sales_totals", "sales_by_payment",
              "daily_sales", "top_items"]),
     (billing, ["effective_status", "list_invoices", "list_bills", "receivables_summary",
