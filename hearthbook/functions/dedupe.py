@@ -12,6 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def drop_repeats(requests: DataFrame) -> DataFrame:
-    """One row per request: repeated deliveries (identical rows) count once."""
+def drop_repeats(requests: DataFrame, partitioned: bool = False) -> DataFrame:
+    """One row per request: repeated deliveries (identical rows) count once.
+
+    The rows are first hash-partitioned by ``seq`` (copies meet in one task,
+    and only the key is hashed), then deduplicated inside each partition.
+    Pass ``partitioned=True`` when the input is already clustered by ``seq``
+    or by a function of it.
+    """
+    if not partitioned:
+        requests = requests.repartition("seq")
     return requests.distinct()

@@ -30,8 +30,8 @@ def key_bounds(df: DataFrame, order_col: str) -> tuple:
 
 
 def prefix_offsets(df: DataFrame, order_col: str, weights: dict[str, str] | None = None,
-                   rows_per_bucket: int = ROWS_PER_BUCKET, bounds: tuple | None = None
-                   ) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET, bounds: tuple | None = None,
+                   prepare=None) -> DataFrame:
     """Add, for each weight column ``w``, ``<w>_before`` = sum of ``w`` over rows
     with a smaller ``order_col`` value, plus ``rank_before`` = number of such rows.
 
@@ -39,19 +39,31 @@ def prefix_offsets(df: DataFrame, order_col: str, weights: dict[str, str] | None
     to an integral column name.  ``bounds`` = (min, max, count) may come from
     a cheaper superset of the rows (such as the raw table before filtering);
     it only sizes the buckets.
+
+    ``prepare``, when given, runs on the rows after they are hash-partitioned
+    by bucket and before they are numbered.  Work keyed on ``order_col`` there
+    (dropping repeated rows, filtering, per-row columns) reuses that
+    partitioning, so the wide rows cross the network once.
     """
     weights = dict(weights or {})
     lo, hi, n = bounds if bounds is not None else key_bounds(df, order_col)
     if not n:
+        df = prepare(df) if prepare else df
         out = df.withColumn("rank_before", F.lit(0).cast("long"))
         for name in weights:
             out = out.withColumn(f"{name}_before", F.lit(0).cast("long"))
         return out
     span = int(hi) - int(lo) + 1
-    buckets = max(1, -(-int(n) // rows_per_bucket))
+    # At least a few buckets per core keeps the per-bucket windows parallel on
+    # small inputs; on large inputs the row count per bucket decides.
+    parallel = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, -(-int(n) // rows_per_bucket), min(parallel, int(n)))
     width = max(1, -(-span // buckets))
     keyed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))
                           .cast("long"))
+    if prepare:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keyed = prepare(keyed.repartition(parts, "_bucket"))
     totals = [F.count(F.lit(1)).alias("_bn")]
     totals += [F.sum(F.col(c).cast("long")).alias(f"_bt_{name}") for name, c in weights.items()]
     per_bucket = keyed.groupBy("_bucket").agg(*totals)

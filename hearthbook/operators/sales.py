@@ -36,14 +36,15 @@ PRICING_COLUMNS = ["seq", "at", "created_by", "customer_id", "payment_method",
 REPORT_COLUMNS = ["seq", "at", "payment_method", "discount_amount", "tax_rate", "items"]
 
 
-def distinct_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_requests(requests: DataFrame, columns: list[str] | None = None,
+                      partitioned: bool = False) -> DataFrame:
     """One row per ``seq``: repeated deliveries of a request count once.
 
     ``columns`` are selected before the copies are dropped, so a report reads
     only what it uses (the whole-row distinct would otherwise keep every
     column alive).
     """
-    return drop_repeats(requests.select(*columns) if columns else requests)
+    return drop_repeats(requests.select(*columns) if columns else requests, partitioned)
 
 
 def sale_reject_reason(items: Column) -> Column:
@@ -60,9 +61,10 @@ def validate_sale_requests(requests: DataFrame) -> DataFrame:
     return d.select("seq", "at", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def accepted_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def accepted_requests(requests: DataFrame, columns: list[str] | None = None,
+                      partitioned: bool = False) -> DataFrame:
     """Distinct requests that pass validation (all columns unless ``columns`` is given)."""
-    d = distinct_requests(requests, columns)
+    d = distinct_requests(requests, columns, partitioned)
     return d.filter(sale_reject_reason(F.col("items")).isNull())
 
 
@@ -143,8 +145,9 @@ def in_range(requests: DataFrame, start: dt.datetime | None, end: dt.datetime |
 
 def assign_sale_ids(requests: DataFrame, last_id: int = 0) -> DataFrame:
     """seq, sale_id: accepted sales numbered from ``last_id + 1`` in seq order."""
-    acc = accepted_requests(requests, ["seq", "items"]).select("seq")
-    out = prefix_offsets(acc, "seq", bounds=key_bounds(requests, "seq"))
+    out = prefix_offsets(
+        requests.select("seq", "items"), "seq", bounds=key_bounds(requests, "seq"),
+        prepare=lambda k: accepted_requests(k, partitioned=True).select("seq", "_bucket"))
     return out.select("seq", (F.col("rank_before") + F.lit(last_id + 1)).cast(LongType())
                       .alias("sale_id"))
 
@@ -155,9 +158,9 @@ def numbered_sales(requests: DataFrame, last_id: int = 0, last_item_id: int = 0)
     Sale lines are numbered consecutively in (sale_id, list position) order,
     which is (seq, position) order because sale ids follow seq.
     """
-    priced = with_exact_amounts(accepted_requests(requests))
-    out = prefix_offsets(priced, "seq", {"lines": "line_count"},
-                         bounds=key_bounds(requests, "seq"))
+    out = prefix_offsets(
+        requests, "seq", {"lines": "line_count"}, bounds=key_bounds(requests, "seq"),
+        prepare=lambda k: with_exact_amounts(accepted_requests(k, partitioned=True)))
     return (out.withColumn("sale_id", (F.col("rank_before") + F.lit(last_id + 1)).cast(LongType()))
             .withColumn("first_item_id",
                         (F.col("lines_before") + F.lit(last_item_id + 1)).cast(LongType()))
