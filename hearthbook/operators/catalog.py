@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.ids import global_positions
+from hearthbook.functions.joins import bounded_broadcast
 from hearthbook.functions.money import text_matches
 
 
@@ -82,3 +83,43 @@ def list_stock_items(stock_items: DataFrame) -> DataFrame:
                                             F.col("name"), F.col("item_id")])
     return ranked.select("item_id", "position", "name", "category", "unit", "quantity_on_hand",
                          "reorder_threshold", "unit_cost")
+
+
+# ---------------------------------------------------------------- promotions
+
+PROMOTION_SCHEMA = ("promotion_id long, name string, type string, code string, "
+                    "discount_value decimal(18,2), buy_quantity long, get_quantity long, "
+                    "apply_to_product_id long, min_order_amount decimal(18,2), "
+                    "is_active boolean, expires_at timestamp, created_at timestamp")
+
+
+def list_promotions(promotions: DataFrame, products: DataFrame) -> DataFrame:
+    """Every promotion, active or not, with its product name, newest first."""
+    names = products.select(F.col("product_id").alias("apply_to_product_id"),
+                            F.col("name").alias("apply_to_product_name"))
+    return promotions.join(names, "apply_to_product_id", "left") \
+        .select(*promotions.columns, "apply_to_product_name") \
+        .orderBy(F.col("created_at").desc(), F.col("promotion_id").desc())
+
+
+def match_promo_codes(promotions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Match each attempt (attempt_id, code, at) to a usable code promotion.
+
+    Usable: type 'code', active, and no expiry or an expiry strictly after
+    the attempt.  Codes compare in upper case; the minimum order is not
+    checked.  When several match, the lowest promotion id is taken.  Attempts
+    without a match keep NULL promotion columns.  Code promotions are few, so
+    they are broadcast after a size check.
+    """
+    usable = promotions.filter((F.col("type") == F.lit("code")) & F.col("is_active")) \
+        .select(F.upper("code").alias("_ucode"), "promotion_id", "name", "discount_value",
+                "expires_at")
+    cond = ((F.upper(attempts["code"]) == F.col("_ucode"))
+            & (F.col("expires_at").isNull() | (F.col("expires_at") > attempts["at"])))
+    j = attempts.join(bounded_broadcast(usable), cond, "left")
+    best = j.groupBy(*attempts.columns).agg(
+        F.min(F.when(F.col("promotion_id").isNotNull(),
+                     F.struct("promotion_id", "name", "discount_value"))).alias("_m"))
+    return best.select(*attempts.columns, F.col("_m.promotion_id").alias("promotion_id"),
+                       F.col("_m.name").alias("promotion_name"),
+                       F.col("_m.discount_value").alias("discount_value"))
