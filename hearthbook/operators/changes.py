@@ -1,0 +1,145 @@
+"""Bulk changes to master tables: append, replace, patch and delete.
+
+Each operator applies a table of change requests (``seq`` orders them) to a
+stored table and returns the new table plus ``rejects(seq, reason)``; a
+rejected request changes nothing.  Ids of appended rows continue after the
+largest stored id in ``seq`` order.  "Last change wins" folds are
+``max_by(..., seq)`` aggregates per key, never a sequential loop.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
+
+from hearthbook.functions.ids import prefix_offsets
+
+
+def blank(c: Column, dtype) -> Column:
+    """True for a missing value: NULL, empty text or (for numbers) zero."""
+    if isinstance(dtype, StringType):
+        return c.isNull() | (c == F.lit(""))
+    return c.isNull()
+
+
+def with_defaults(rows: DataFrame, defaults: dict) -> DataFrame:
+    """Replace missing or empty inputs with per-column defaults (empty text counts as missing)."""
+    out = rows
+    for col, value in defaults.items():
+        dtype = rows.schema[col].dataType
+        out = out.withColumn(col, F.when(blank(F.col(col), dtype), F.lit(value).cast(dtype))
+                             .otherwise(F.col(col)))
+    return out
+
+
+def empty_text_to_null(rows: DataFrame, cols: list[str]) -> DataFrame:
+    out = rows
+    for c in cols:
+        out = out.withColumn(c, F.when(F.col(c) == F.lit(""), F.lit(None)).otherwise(F.col(c)))
+    return out
+
+
+def append_rows(table: DataFrame, requests: DataFrame, id_col: str, required: list[str],
+                defaults: dict | None = None, unique: str | None = None):
+    """Validate, default and append new rows.
+
+    ``requests`` has ``seq`` plus the table's columns except ``id_col``.
+    Reasons: 'missing_<col>' for the first required column that is missing or
+    empty; 'duplicate_<unique>' when the unique value (exact, NULLs never
+    collide) is already stored or an earlier request here was accepted with
+    it.  Returns (new table, appended rows, rejects).
+    """
+    reason = None
+    for col in required:
+        miss = blank(F.col(col), requests.schema[col].dataType)
+        cond = F.when(miss, F.lit(f"missing_{col}"))
+        reason = cond if reason is None else F.coalesce(reason, cond)
+    r = requests.withColumn("_reason", reason if reason is not None else F.lit(None)
+                            .cast("string"))
+    r = with_defaults(r, defaults or {})
+    if unique:
+        taken = table.filter(F.col(unique).isNotNull()).select(unique).distinct() \
+            .withColumn("_taken", F.lit(True))
+        r = r.join(taken, unique, "left")
+        ok = r.filter(F.col("_reason").isNull() & F.col(unique).isNotNull()
+                      & F.col("_taken").isNull())
+        first = ok.groupBy(unique).agg(F.min("seq").alias("_first"))
+        r = r.join(first, unique, "left")
+        dup = (F.col(unique).isNotNull()
+               & (F.col("_taken").isNotNull()
+                  | (F.col("_first").isNotNull() & (F.col("seq") > F.col("_first")))))
+        r = r.withColumn("_reason", F.coalesce(F.col("_reason"),
+                                               F.when(dup, F.lit(f"duplicate_{unique}"))))
+    rejects = r.filter(F.col("_reason").isNotNull()).select("seq", F.col("_reason")
+                                                             .alias("reason"))
+    good = r.filter(F.col("_reason").isNull())
+    last = table.select(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    numbered = prefix_offsets(good, "seq")
+    new = numbered.withColumn(id_col, (F.col("rank_before") + F.lit(1) + last).cast(LongType()))
+    appended = new.select(*table.columns)
+    return table.unionByName(appended), new.select("seq", *table.columns), rejects
+
+
+def replace_rows(table: DataFrame, changes: DataFrame, key: str, editable: list[str],
+                 defaults: dict | None = None, unique: str | None = None):
+    """Overwrite every editable column from each key's last full edit.
+
+    An omitted (NULL or empty) column resets to its default, or NULL without
+    one.  A change to an unknown key is 'not_found'; a unique value held by
+    another stored row (as the table was before the batch) is
+    'duplicate_<unique>'.  Returns (new table, rejects).
+    """
+    c = with_defaults(changes, defaults or {})
+    c = c.join(table.select(key).withColumn("_known", F.lit(True)), key, "left")
+    reason = F.when(F.col("_known").isNull(), F.lit("not_found"))
+    if unique:
+        holders = table.filter(F.col(unique).isNotNull()).select(
+            F.col(unique).alias("_u"), F.col(key).alias("_holder"))
+        c = c.join(holders, F.col(unique) == F.col("_u"), "left")
+        clash = F.col("_holder").isNotNull() & (F.col("_holder") != F.col(key))
+        reason = F.coalesce(reason, F.when(clash, F.lit(f"duplicate_{unique}")))
+    c = c.withColumn("_reason", reason)
+    rejects = c.filter(F.col("_reason").isNotNull()).select("seq", F.col("_reason")
+                                                             .alias("reason")).distinct()
+    ok = c.filter(F.col("_reason").isNull())
+    last = ok.groupBy(key).agg(F.max_by(F.struct(*editable), "seq").alias("_n"))
+    j = table.join(last, key, "left")
+    cols = [F.when(F.col("_n").isNotNull(), F.col(f"_n.{c}")).otherwise(F.col(c)).alias(c)
+            if c in editable else F.col(c) for c in table.columns]
+    return j.select(*cols), rejects
+
+
+def patch_rows(table: DataFrame, changes: DataFrame, key: str, cols: list[str],
+               touched: str | None = None):
+    """Partial edits: per column the last non-NULL value wins; NULL keeps the old value.
+
+    ``touched`` names a timestamp column set to the ``at`` of the key's last
+    accepted change.  Unknown keys are 'not_found'.  Returns (new table, rejects).
+    """
+    known = table.select(key)
+    rejects = changes.join(known, key, "left_anti").select("seq", F.lit("not_found")
+                                                           .alias("reason"))
+    ok = changes.join(known, key, "left_semi")
+    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_u_{c}")
+            for c in cols]
+    if touched:
+        aggs.append(F.max_by("at", "seq").alias("_u_touched"))
+    per = ok.groupBy(key).agg(*aggs)
+    j = table.join(per, key, "left")
+    out = []
+    for c in table.columns:
+        if c in cols:
+            out.append(F.coalesce(F.col(f"_u_{c}"), F.col(c)).alias(c))
+        elif touched and c == touched:
+            out.append(F.coalesce(F.col("_u_touched"), F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return j.select(*out), rejects
+
+
+def delete_rows(table: DataFrame, keys: DataFrame, key: str):
+    """Remove rows by key; an unknown key is 'not_found'.  Returns (new table, rejects)."""
+    rejects = keys.join(table.select(key), key, "left_anti").select("seq", F.lit("not_found")
+                                                                    .alias("reason"))
+    return table.join(keys.select(key), key, "left_anti"), rejects

@@ -1,0 +1,61 @@
+"""Master-data changes: append with defaults and unique rule, replace, patch, delete."""
+
+from __future__ import annotations
+
+from builders import ts
+from hearthbook.operators import changes as CH
+
+SCHEMA = "customer_id long, full_name string, email string, loyalty_points long, is_active boolean"
+REQ = "seq long, full_name string, email string, loyalty_points long, is_active boolean"
+
+
+def _table(spark):
+    return spark.createDataFrame([(1, "Ann", "a@x", 5, True), (2, "Bob", None, 0, False),
+                                  (7, "Cy", "c@x", 1, True)], SCHEMA)
+
+
+def test_append(spark):
+    reqs = spark.createDataFrame(
+        [(10, "Dee", "d@x", None, None), (11, "", "e@x", 3, True), (12, "Eve", "d@x", 1, True),
+         (13, "Fay", "a@x", 1, True), (14, "Gus", None, 1, True), (15, "Hal", None, 2, True),
+         (16, "Ivy", "A@x", 0, True)], REQ)
+    table, appended, rejects = CH.append_rows(_table(spark), reqs, "customer_id", ["full_name"],
+                                              {"loyalty_points": 0, "is_active": True}, "email")
+    assert dict((r.seq, r.reason) for r in rejects.collect()) == {
+        11: "missing_full_name", 12: "duplicate_email", 13: "duplicate_email"}
+    got = sorted((r.seq, r.customer_id, r.loyalty_points, r.is_active)
+                 for r in appended.collect())
+    assert got == [(10, 8, 0, True), (14, 9, 1, True), (15, 10, 2, True), (16, 11, 0, True)]
+    assert table.count() == 7
+
+
+def test_replace_patch_delete(spark):
+    edits = spark.createDataFrame(
+        [(1, 1, "Ann B", None, None, None), (2, 1, "Ann C", "z@x", None, None),
+         (3, 2, "Bob", "c@x", 4, None), (4, 99, "Nobody", None, None, None)],
+        "seq long, customer_id long, full_name string, email string, loyalty_points long, "
+        "is_active boolean")
+    table, rejects = CH.replace_rows(_table(spark), edits, "customer_id",
+                                     ["full_name", "email", "loyalty_points", "is_active"],
+                                     {"loyalty_points": 0, "is_active": True}, unique="email")
+    assert dict((r.seq, r.reason) for r in rejects.collect()) == {3: "duplicate_email",
+                                                                 4: "not_found"}
+    rows = {r.customer_id: r for r in table.collect()}
+    assert (rows[1].full_name, rows[1].email, rows[1].loyalty_points, rows[1].is_active) == \
+        ("Ann C", "z@x", 0, True)
+    assert rows[2].full_name == "Bob" and rows[2].is_active is False
+
+    patches = spark.createDataFrame(
+        [(1, ts(2025, 1, 1), 1, None, 9), (2, ts(2025, 1, 2), 1, "Ann P", None),
+         (3, ts(2025, 1, 3), 5, "X", 1)],
+        "seq long, at timestamp, customer_id long, full_name string, loyalty_points long")
+    table, rejects = CH.patch_rows(_table(spark), patches, "customer_id",
+                                   ["full_name", "loyalty_points"])
+    rows = {r.customer_id: r for r in table.collect()}
+    assert (rows[1].full_name, rows[1].loyalty_points, rows[1].email) == ("Ann P", 9, "a@x")
+    assert [r.seq for r in rejects.collect()] == [3]
+
+    keys = spark.createDataFrame([(1, 2), (2, 42)], "seq long, customer_id long")
+    table, rejects = CH.delete_rows(_table(spark), keys, "customer_id")
+    assert sorted(r.customer_id for r in table.collect()) == [1, 7]
+    assert [(r.seq, r.reason) for r in rejects.collect()] == [(2, "not_found")]
