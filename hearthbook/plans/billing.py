@@ -441,3 +441,34 @@ INVOICE_PAYMENT_JOURNAL_SQL = _payment_journal_sql(
 BILL_PAYMENT_JOURNAL_SQL = _payment_journal_sql(
     "bills", "bill_id", "bill_number", "bill_update", "bill",
     "Payment made — ", "bill_payment", "ap", "A/P settled", "bank", "Supplier payment")
+
+
+def _details_sql(table: str, key: str, number: str, party: str, party_table: str,
+                 party_cols: list[tuple[str, str]]) -> str:
+    cols = ", ".join(f"p.{src} AS {dst}" for src, dst in party_cols)
+    return f"""
+WITH d AS (
+  SELECT *, CASE WHEN {_OPEN} THEN total_amount - amount_paid ELSE 0 END AS own FROM {table}
+),
+o AS (SELECT {party}, SUM(own) AS party_open FROM d WHERE {party} IS NOT NULL GROUP BY 1)
+SELECT d.{key}, d.{number}, d.{party},
+       {_OVERDUE.replace('status', 'd.status').replace('due_date', 'd.due_date')}
+         AS effective_status,
+       CAST(d.total_amount - d.amount_paid AS DECIMAL(18,2)) AS balance_due, {cols},
+       list_sort(d.items) AS lines,
+       CAST(CASE WHEN d.{party} IS NULL THEN 0 ELSE COALESCE(o.party_open, 0) - d.own END
+            AS DECIMAL(18,2)) AS other_open_balance
+FROM d LEFT JOIN {party_table} p ON p.{party} = d.{party}
+LEFT JOIN o ON o.{party} = d.{party}
+"""
+
+
+INVOICE_DETAILS_SQL = _details_sql(
+    "invoices", "invoice_id", "invoice_number", "customer_id", "customers",
+    [("full_name", "customer_name"), ("email", "customer_email"), ("phone", "customer_phone"),
+     ("address", "customer_address"), ("loyalty_points", "loyalty_points"),
+     ("total_spent", "total_spent")])
+BILL_DETAILS_SQL = _details_sql(
+    "bills", "bill_id", "bill_number", "supplier_id", "suppliers",
+    [("name", "supplier_name"), ("contact_name", "supplier_contact"), ("email", "supplier_email"),
+     ("phone", "supplier_phone"), ("address", "supplier_address")])

@@ -276,3 +276,117 @@ SELECT c.seq, c.item_id,
          AS balance_after
 FROM checked c LEFT JOIN walk w ON w.seq = c.seq
 """
+
+PURCHASE_ORDER_DETAILS_SQL = """
+WITH po AS (
+  SELECT p.*, s.name AS supplier_name, s.email AS supplier_email, s.phone AS supplier_phone
+  FROM purchase_orders p JOIN suppliers s ON s.supplier_id = p.supplier_id
+),
+l AS (SELECT po_id, UNNEST(lines) AS x FROM po),
+n AS (
+  SELECT l.po_id, list(struct_pack(po_item_id := x.po_item_id,
+                                   inventory_item_id := x.inventory_item_id,
+                                   description := x.description, quantity := x.quantity,
+                                   unit_cost := x.unit_cost,
+                                   received_quantity := x.received_quantity,
+                                   item_name := i.name, item_unit := i.unit)) AS ls
+  FROM l LEFT JOIN stock_items i ON i.item_id = l.x.inventory_item_id
+  GROUP BY l.po_id
+)
+SELECT po.po_id, po.status, po.supplier_name, po.supplier_email, po.supplier_phone,
+       COALESCE(list_sort(n.ls), []) AS lines
+FROM po LEFT JOIN n ON n.po_id = po.po_id
+"""
+
+BILL_PURCHASE_ORDERS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM doc_requests WHERE kind = 'po_bill' ORDER BY seq),
+known AS (SELECT p.* FROM purchase_orders p
+          WHERE p.supplier_id IN (SELECT supplier_id FROM suppliers)),
+valid AS (
+  SELECT r.*, k.supplier_id, k.lines FROM r JOIN known k ON k.po_id = r.doc_id
+  WHERE r.doc_id NOT IN (SELECT po_id FROM bills WHERE po_id IS NOT NULL)
+),
+win AS (SELECT * FROM valid
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY doc_id ORDER BY seq) = 1)
+SELECT doc_id AS po_id,
+       CAST((SELECT MAX(bill_id) FROM bills) + ROW_NUMBER() OVER (ORDER BY seq) AS BIGINT)
+         AS bill_id,
+       supplier_id, supplier_ref, CAST("at" AS DATE) AS issue_date, due_date,
+       CAST(ROUND(COALESCE(list_sum(list_transform(lines, lambda l: l.quantity *
+            COALESCE(l.unit_cost, 0::DECIMAL(14,4)))), 0), 2) AS DECIMAL(18,2)) AS subtotal,
+       0::DECIMAL(18,2) AS tax_amount,
+       CAST(ROUND(COALESCE(list_sum(list_transform(lines, lambda l: l.quantity *
+            COALESCE(l.unit_cost, 0::DECIMAL(14,4)))), 0), 2) AS DECIMAL(18,2)) AS total_amount,
+       0::DECIMAL(18,2) AS amount_paid, 'draft' AS status,
+       'Bill for PO-' || CASE WHEN length(CAST(doc_id AS VARCHAR)) >= 4
+                               THEN CAST(doc_id AS VARCHAR)
+                               ELSE lpad(CAST(doc_id AS VARCHAR), 4, '0') END AS notes,
+       CAST(len(lines) AS INTEGER) AS line_count
+FROM win
+"""
+
+# Adjustments and receipts in one seq order, walked per item.
+_STOCK_WALK = """
+WITH RECURSIVE m AS (SELECT DISTINCT ON (seq) * FROM stock_moves ORDER BY seq),
+adj AS (
+  SELECT m.seq, m.item_id, NULL::BIGINT AS po_item_id, m.change_amount, true AS guarded,
+         m.reason, m.note, m.created_by, m."at"
+  FROM m JOIN stock_items s ON s.item_id = m.item_id
+  WHERE m.change_amount IS NOT NULL AND m.change_amount <> 0
+    AND m.reason IN ('restock', 'used_in_production', 'waste', 'correction')
+),
+rq AS (SELECT DISTINCT ON (seq) * FROM doc_requests WHERE kind = 'po_receipt' ORDER BY seq),
+pl AS (SELECT po_id, UNNEST(lines) AS x FROM purchase_orders),
+rec AS (
+  SELECT rq.seq, pl.x.inventory_item_id AS item_id, pl.x.po_item_id AS po_item_id,
+         pl.x.quantity AS change_amount, false AS guarded, 'restock' AS reason,
+         'Received via PO #' || CAST(pl.po_id AS VARCHAR) AS note, rq.created_by, rq."at"
+  FROM rq JOIN pl ON pl.po_id = rq.doc_id
+  WHERE pl.x.inventory_item_id IS NOT NULL
+),
+ev AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY seq, po_item_id NULLS FIRST) AS rn
+  FROM (SELECT * FROM adj UNION ALL
+        SELECT * FROM rec WHERE item_id IN (SELECT item_id FROM stock_items))
+),
+walk(item_id, rn, bal, accepted) AS (
+  SELECT item_id, 0::BIGINT, CAST(quantity_on_hand AS DECIMAL(24,3)), true FROM stock_items
+  UNION ALL
+  SELECT e.item_id, e.rn,
+         CASE WHEN NOT e.guarded OR w.bal + e.change_amount >= 0 THEN w.bal + e.change_amount
+              ELSE w.bal END,
+         NOT e.guarded OR w.bal + e.change_amount >= 0
+  FROM walk w JOIN ev e ON e.item_id = w.item_id AND e.rn = w.rn + 1
+),
+done AS (SELECT e.*, w.accepted FROM ev e JOIN walk w ON w.item_id = e.item_id AND w.rn = e.rn)"""
+
+CLOSING_STOCK_SQL = _STOCK_WALK + """
+SELECT s.item_id, s.quantity_on_hand AS opening,
+  CAST(COALESCE((SELECT SUM(change_amount) FROM rec WHERE rec.item_id = s.item_id), 0)
+       AS DECIMAL(24,3)) AS received,
+  CAST(COALESCE((SELECT SUM(change_amount) FROM done
+                 WHERE done.item_id = s.item_id AND done.guarded AND done.accepted), 0)
+       AS DECIMAL(24,3)) AS adjusted,
+  (SELECT COUNT(*) FROM done WHERE done.item_id = s.item_id AND done.guarded
+                               AND NOT done.accepted) AS rejected_count,
+  CAST(s.quantity_on_hand
+       + COALESCE((SELECT SUM(change_amount) FROM rec WHERE rec.item_id = s.item_id), 0)
+       + COALESCE((SELECT SUM(change_amount) FROM done
+                   WHERE done.item_id = s.item_id AND done.guarded AND done.accepted), 0)
+       AS DECIMAL(24,3)) AS closing
+FROM stock_items s
+"""
+
+STOCK_HISTORY_SQL = _STOCK_WALK + """,
+moves AS (
+  SELECT item_id, seq, po_item_id, change_amount, reason, note, created_by, "at" AS created_at
+  FROM done WHERE accepted AND guarded
+  UNION ALL
+  SELECT item_id, seq, po_item_id, change_amount, reason, note, created_by, "at" FROM rec
+)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, seq, po_item_id, change_amount, reason, note,
+       created_by, created_at
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY created_at DESC, seq DESC,
+                                   po_item_id DESC NULLS LAST) AS rank FROM moves)
+WHERE rank <= 50
+"""

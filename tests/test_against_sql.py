@@ -12,7 +12,7 @@ CASES = [
              "sale_details", "sale_journal",
              "accrue_loyalty", "post_sales", "list_sales", "sales_totals", "sales_by_payment",
              "daily_sales", "top_items"]),
-    (billing, ["effective_status", "list_invoices", "list_bills", "receivables_summary",
+    (billing, ["effective_status", "invoice_details", "bill_details", "list_invoices", "list_bills", "receivables_summary",
                "payables_summary", "customer_outstanding", "supplier_owed", "recent_invoices",
                "recent_bills", "other_open_balance", "post_invoices", "post_bills",
                "unbalanced_invoice_entries", "payment_increments", "apply_invoice_updates",
@@ -24,7 +24,9 @@ CASES = [
                "customer_email_conflicts", "list_suppliers", "list_stock_items"]),
     (purchasing, ["list_purchase_orders", "purchase_order_lines", "unbilled_purchase_orders",
                   "validate_doc_requests", "set_po_status", "delete_drafts",
-                  "receive_purchase_orders", "validate_stock_moves", "adjust_stock"]),
+                  "receive_purchase_orders", "validate_stock_moves", "adjust_stock",
+                  "purchase_order_details", "bill_purchase_orders", "closing_stock",
+                  "stock_history"]),
     (data_sets, ["load_tables", "seed_accounts"]),
 ]
 
