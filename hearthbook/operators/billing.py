@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from hearthbook.functions.money import MONEY, balance_due, effective_status, is_open
+from hearthbook.functions.scans import previous_value
 from hearthbook.functions.dedupe import drop_repeats
 from hearthbook.operators.ledger import line, post_document_entries, explode_entries
 
@@ -258,12 +259,13 @@ def payment_increments(updates: DataFrame) -> DataFrame:
 
     ``previous_paid`` is the amount of the document's previous update that
     carried one, else the stored amount: a decrease is stored but not posted,
-    so 40, 100, 60, 100 posts 40, 60, nothing, 40.
+    so 40, 100, 60, 100 posts 40, 60, nothing, 40.  The previous amount comes
+    from a seq-bucketed scan, so a document with a huge update history is
+    still spread over many tasks.
     """
     paid = updates.filter(F.col("amount_paid").isNotNull())
-    w = Window.partitionBy("doc_id").orderBy("seq")
-    prev = F.coalesce(F.lag("amount_paid").over(w), F.col("_stored_paid"))
-    p = paid.withColumn("previous_paid", prev.cast(MONEY))
+    p = previous_value(paid, "doc_id", "seq", "amount_paid", "_prev")
+    p = p.withColumn("previous_paid", F.coalesce("_prev", "_stored_paid").cast(MONEY))
     p = p.withColumn("increment", (F.col("amount_paid") - F.col("previous_paid")).cast(MONEY))
     return p.select("seq", "doc_id", "previous_paid", "amount_paid", "increment",
                     (F.col("increment") > 0).alias("posted"), "at")
