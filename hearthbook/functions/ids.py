@@ -29,6 +29,15 @@ def key_bounds(df: DataFrame, order_col: str) -> tuple:
     return stats["lo"], stats["hi"], stats["n"]
 
 
+def merge_bounds(*bounds: tuple) -> tuple:
+    """Bounds covering several key ranges: (min of mins, max of maxes, sum of counts)."""
+    present = [b for b in bounds if b[2]]
+    if not present:
+        return None, None, 0
+    return (min(b[0] for b in present), max(b[1] for b in present),
+            sum(int(b[2]) for b in present))
+
+
 def prefix_offsets(df: DataFrame, order_col: str, weights: dict[str, str] | None = None,
                    rows_per_bucket: int = ROWS_PER_BUCKET, bounds: tuple | None = None,
                    prepare=None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.functions.ids import key_bounds, merge_bounds
 from hearthbook.operators import inventory as I
 from hearthbook.operators import purchasing as P
 from hearthbook.operators.ledger import post_document_entries
@@ -130,16 +131,21 @@ def run_adjust_stock(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     return {name: f"{out_dir}/{name}" for name in outs}
 
 
+def _event_bounds(t: Tables) -> tuple:
+    """Seq range and size of both request logs (footer statistics of the raw tables)."""
+    return merge_bounds(key_bounds(t.stock_moves, "seq"), key_bounds(t.doc_requests, "seq"))
+
+
 def closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing stock after receipts and guarded adjustments in one order."""
     t = Tables(spark, data_dir)
-    return I.closing_stock(t.stock_items, t.stock_moves, _restocks(t))
+    return I.closing_stock(t.stock_items, t.stock_moves, _restocks(t), bounds=_event_bounds(t))
 
 
 def stock_history(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The latest movements of every item."""
     t = Tables(spark, data_dir)
-    return I.stock_history(t.stock_moves, t.stock_items, _restocks(t), n)
+    return I.stock_history(t.stock_moves, t.stock_items, _restocks(t), n, _event_bounds(t))
 
 
 # ---------------------------------------------------------------- DuckDB statements
