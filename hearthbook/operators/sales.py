@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -152,15 +152,40 @@ def assign_sale_ids(requests: DataFrame, last_id: int = 0) -> DataFrame:
                       .alias("sale_id"))
 
 
-def numbered_sales(requests: DataFrame, last_id: int = 0, last_item_id: int = 0) -> DataFrame:
+def with_cogs_in_partition(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``cogs_x`` (unrounded cost of goods) to rows clustered by ``_bucket``.
+
+    Lines are exploded together with their row, costs are broadcast-joined,
+    and a window per (bucket, seq) sums them; the window's clustering is
+    already given by the bucket partitioning, so nothing is shuffled and the
+    rows flow through a single branch of the plan.
+    """
+    costs = bounded_broadcast(products.filter(F.col("cost").isNotNull())
+                              .select(F.col("product_id").alias("_pid"), F.col("cost")
+                                      .alias("_cost")))
+    e = rows.select("*", F.posexplode("items").alias("_pos", "_x"))
+    e = e.join(costs, F.col("_x.product_id") == F.col("_pid"), "left")
+    w = Window.partitionBy("_bucket", "seq")
+    line_cost = (F.col("_x.quantity") * F.col("_cost")).cast(WORK)
+    e = e.withColumn("cogs_x", F.sum(line_cost).over(w))
+    return e.filter(F.col("_pos") == 0).drop("_pos", "_x", "_pid", "_cost")
+
+
+def numbered_sales(requests: DataFrame, last_id: int = 0, last_item_id: int = 0,
+                   products: DataFrame | None = None) -> DataFrame:
     """Accepted sales with exact amounts, ``sale_id`` and ``first_item_id``.
 
     Sale lines are numbered consecutively in (sale_id, list position) order,
-    which is (seq, position) order because sale ids follow seq.
+    which is (seq, position) order because sale ids follow seq.  With
+    ``products`` the unrounded cost of goods ``cogs_x`` is added in the same
+    partitions (NULL when no line has a known cost).
     """
-    out = prefix_offsets(
-        requests, "seq", {"lines": "line_count"}, bounds=key_bounds(requests, "seq"),
-        prepare=lambda k: with_exact_amounts(accepted_requests(k, partitioned=True)))
+    def prepare(k: DataFrame) -> DataFrame:
+        rows = with_exact_amounts(accepted_requests(k, partitioned=True))
+        return with_cogs_in_partition(rows, products) if products is not None else rows
+
+    out = prefix_offsets(requests, "seq", {"lines": "line_count"},
+                         bounds=key_bounds(requests, "seq"), prepare=prepare)
     return (out.withColumn("sale_id", (F.col("rank_before") + F.lit(last_id + 1)).cast(LongType()))
             .withColumn("first_item_id",
                         (F.col("lines_before") + F.lit(last_item_id + 1)).cast(LongType()))
@@ -220,15 +245,23 @@ def sale_cogs(requests: DataFrame, products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- journal
 
 
-def sale_journal(numbered: DataFrame, cogs: DataFrame, accounts: DataFrame) -> DataFrame:
+def sale_journal(numbered: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
     """Journal lines of every numbered sale.
 
-    ``cogs`` has ``seq, cogs`` (already rounded, positive only).  Candidate
-    lines are built as an array per sale, zero lines are filtered out and the
-    rest are numbered by position, all without a shuffle; only the cost of
-    goods arrives through a join on seq.
+    Candidate lines are built as an array per sale, zero lines are filtered
+    out and the rest are numbered by position, all without a shuffle.  Cost
+    of goods comes with the numbered sales when they were built with the
+    catalogue (``numbered_sales(..., products=...)``), else through a join on
+    seq.
     """
-    s = numbered.join(cogs, "seq", "left")
+    if "cogs_x" in numbered.columns:
+        c = round_ledger(F.col("cogs_x"))
+        s = numbered.withColumn("cogs", F.when(c > 0, c))
+    else:
+        cogs = cogs_exact(numbered.select("seq", "items"), products) \
+            .select("seq", round_ledger(F.col("cogs_x")).alias("cogs")) \
+            .filter(F.col("cogs") > 0)
+        s = numbered.join(cogs, "seq", "left")
     total = round_ledger(F.col("total_x"))
     sub = round_ledger(F.col("sub_x"))
     tax = round_ledger(F.col("tax_x"))

@@ -50,9 +50,8 @@ def _numbered(t: Tables, last_id: int = 0, last_item_id: int = 0) -> DataFrame:
 def sale_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journal lines of every accepted sale, cost of goods included."""
     t = Tables(spark, data_dir)
-    numbered = _numbered(t)
-    cogs = S.sale_cogs(t.sale_requests, t.products)
-    return S.sale_journal(numbered, cogs, t.accounts)
+    numbered = S.numbered_sales(t.sale_requests, products=t.products)
+    return S.sale_journal(numbered, t.products, t.accounts)
 
 
 def accrue_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +69,9 @@ def post_sales(spark: SparkSession, data_dir: str, last_id: int = 0) -> DataFram
 
 def sale_outputs(t: Tables, last_id: int = 0, last_item_id: int = 0) -> dict[str, DataFrame]:
     """Every output of the sale job, derived from one accepted set."""
-    numbered = _numbered(t, last_id, last_item_id)
+    numbered = S.numbered_sales(t.sale_requests, last_id, last_item_id, products=t.products)
     exact = S.with_exact_amounts(S.accepted_requests(t.sale_requests, S.PRICING_COLUMNS))
-    cogs = S.sale_cogs(t.sale_requests, t.products)
-    journal = S.sale_journal(numbered, cogs, t.accounts)
+    journal = S.sale_journal(numbered, t.products, t.accounts)
     entries = journal.select("sale_id", "entry_date", "memo").dropDuplicates(["sale_id"]) \
         .select(F.lit("sale").alias("source_type"), F.col("sale_id").alias("source_id"),
                 "entry_date", "memo")

@@ -78,12 +78,11 @@ def sale_batch_writer(sink: str, products: DataFrame, accounts: DataFrame):
         batch = batch.persist()
         try:
             last_sale, last_item = _last_ids(spark, sink, batch_id)
-            numbered = S.numbered_sales(batch, last_sale, last_item).persist()
+            numbered = S.numbered_sales(batch, last_sale, last_item, products).persist()
             exact = S.with_exact_amounts(S.accepted_requests(batch))
-            cogs = S.sale_cogs(batch, products)
             _write_batch(S.sales_table(numbered), sink, "sales", batch_id)
             _write_batch(S.sale_items_table(numbered), sink, "sale_items", batch_id)
-            _write_batch(S.sale_journal(numbered, cogs, accounts), sink, "journal_lines",
+            _write_batch(S.sale_journal(numbered, products, accounts), sink, "journal_lines",
                          batch_id)
             _write_batch(S.loyalty_deltas(exact), sink, "loyalty_deltas", batch_id)
             _write_batch(S.sale_rejects(batch), sink, "rejects", batch_id)

@@ -22,9 +22,7 @@ def _products(spark):
 
 
 def _journal(spark, reqs):
-    numbered = S.numbered_sales(reqs)
-    cogs = S.sale_cogs(reqs, _products(spark))
-    return S.sale_journal(numbered, cogs, accounts(spark))
+    return S.sale_journal(S.numbered_sales(reqs), _products(spark), accounts(spark))
 
 
 def test_priced_sale_and_its_entry(spark):

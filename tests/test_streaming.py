@@ -65,7 +65,7 @@ def test_sale_stream_equals_batch(spark, scratch):
     items = out["sale_items"].collect()
     assert sorted(r.sale_item_id for r in items) == list(range(1, len(items) + 1))
     numbered = S.numbered_sales(reqs)
-    journal = S.sale_journal(numbered, S.sale_cogs(reqs, _products(spark)), accounts(spark))
+    journal = S.sale_journal(numbered, _products(spark), accounts(spark))
     assert out["journal_lines"].count() == journal.count()
 
 
