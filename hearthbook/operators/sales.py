@@ -165,7 +165,7 @@ def with_cogs_in_partition(rows: DataFrame, products: DataFrame) -> DataFrame:
                                       .alias("_cost")))
     e = rows.select("*", F.posexplode("items").alias("_pos", "_x"))
     e = e.join(costs, F.col("_x.product_id") == F.col("_pid"), "left")
-    w = Window.partitionBy("_bucket", "seq")
+    w = Window.partitionBy(*[c for c in ("_bucket", "seq") if c in rows.columns])
     line_cost = (F.col("_x.quantity") * F.col("_cost")).cast(WORK)
     e = e.withColumn("cogs_x", F.sum(line_cost).over(w))
     return e.filter(F.col("_pos") == 0).drop("_pos", "_x", "_pid", "_cost")
