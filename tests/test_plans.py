@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -53,3 +54,16 @@ def test_no_cartesian_and_python_only_in_the_fold(spark, small_dir, mod, name):
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     text = plan_text(billing.recent_invoices(spark, small_dir))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("mod,name", [(sales, "post_sales"), (sales, "sale_journal"),
+                                      (billing, "payment_increments"),
+                                      (purchasing, "adjust_stock")],
+                         ids=["post_sales", "sale_journal", "payment_increments",
+                              "adjust_stock"])
+def test_hot_keys_do_not_serialize(spark, small_dir, mod, name):
+    text = plan_text(getattr(mod, name)(spark, small_dir))
+    # Windows over request rows are keyed by a seq bucket, never by a bare
+    # customer or document id, so one busy key cannot own a task.
+    per_key = re.compile(r"windowspecdefinition\((doc_id|customer_id|item_id)#\d+L?, seq#")
+    assert not per_key.search(text), per_key.search(text)
