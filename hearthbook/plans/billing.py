@@ -166,7 +166,7 @@ def run_apply_updates(spark: SparkSession, data_dir: str, out_dir: str,
     """Apply one kind's updates and write documents, payment journal and rejects."""
     outs = update_outputs(Tables(spark, data_dir), kind)
     for name, df in outs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return {name: f"{out_dir}/{name}" for name in outs}
 
 

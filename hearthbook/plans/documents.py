@@ -130,5 +130,5 @@ def document_outputs(t: Tables) -> dict[str, DataFrame]:
 def run_process_doc_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     outs = document_outputs(Tables(spark, data_dir))
     for name, df in outs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return {name: f"{out_dir}/{name}" for name in outs}

@@ -72,7 +72,7 @@ def run_bill_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str) -
     outs = {"new_bills": P.bills_from_orders_table(new), "journal_lines": lines,
             "rejects": rejects}
     for name, df in outs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return {name: f"{out_dir}/{name}" for name in outs}
 
 
@@ -101,7 +101,7 @@ def run_receive_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str
     outs = {"purchase_orders": P.receive_purchase_orders(t.purchase_orders, receipts),
             "stock_items": stock, "inventory_transactions": rs, "rejects": rejects}
     for name, df in outs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return {name: f"{out_dir}/{name}" for name in outs}
 
 
@@ -127,7 +127,7 @@ def run_adjust_stock(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
             "rejects": verdicts.filter(~F.col("accepted"))
             .select("seq", F.col("reason_code").alias("reason"))}
     for name, df in outs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return {name: f"{out_dir}/{name}" for name in outs}
 
 

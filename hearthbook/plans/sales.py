@@ -89,15 +89,16 @@ def sale_outputs(t: Tables, last_id: int = 0, last_item_id: int = 0) -> dict[str
 
 
 def run_post_sales(spark: SparkSession, data_dir: str, out_dir: str, last_id: int = 0) -> dict:
-    """Run the whole sale job and write each output as a Parquet dataset.
+    """Run the whole sale job and write each output as a Parquet dataset in ``out_dir``.
 
-    Outputs are written with overwrite, so a rerun on the same input yields
-    the same tables with nothing doubled.
+    ``out_dir`` must be a new folder: nothing existing is replaced.  Ids and
+    amounts are deterministic, so a rerun into another folder yields the same
+    tables with nothing doubled.
     """
     t = Tables(spark, data_dir)
     outs = sale_outputs(t, last_id)
     for name, df in outs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return {name: f"{out_dir}/{name}" for name in outs}
 
 

@@ -56,5 +56,5 @@ def request_headers(requests: DataFrame) -> DataFrame:
 
 def write_requests_json(requests: DataFrame, path: str) -> None:
     """Write requests as JSON lines in the format ``read_sale_request_json`` reads."""
-    requests.write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT) \
+    requests.write.option("timestampFormat", TIMESTAMP_FORMAT) \
         .option("ignoreNullFields", "false").json(path)

@@ -32,7 +32,7 @@ class SnapshotRefused(ValueError):
 
 
 def _write_json(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT) \
+    df.write.option("timestampFormat", TIMESTAMP_FORMAT) \
         .option("ignoreNullFields", "false").json(path)
 
 
@@ -103,7 +103,7 @@ def restore_snapshot(spark: SparkSession, snapshot_dir: str, marker: str,
         if df is None:
             df = spark.createDataFrame([], SCHEMAS[name])
         target = os.path.join(out_dir, f"{name}.parquet")
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
         c = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count")) \
             .select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)

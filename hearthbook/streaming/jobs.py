@@ -7,10 +7,12 @@ restart from the checkpoint changes nothing:
 * Repeated deliveries are dropped with a streaming ``dropDuplicates`` on
   ``seq``, whose seen-set lives in the checkpointed state store.  Nothing is
   dropped for being late.
-* Sales are written in ``foreachBatch`` into one folder per micro-batch
-  (``batch_id=N``) with overwrite, so a replayed batch replaces its own output
-  instead of adding to it.  A progress record written last holds the ids used
-  so far, from which the next batch continues numbering.
+* Sales and payments are written in ``foreachBatch`` into a new folder per
+  micro-batch attempt (``batch_id=N/attempt=A``); nothing is ever replaced or
+  deleted.  A progress record written last commits the attempt (and, for
+  sales, the ids used so far, from which the next batch continues
+  numbering).  Readers keep only committed attempts, one per batch, so a
+  batch replayed after a failure is counted once.
 * Stock and payments keep one state row per item or document in
   ``applyInPandasWithState`` (no timeout; balances never expire) and fold
   each group's rows of the micro-batch in ``seq`` order.
@@ -19,6 +21,8 @@ restart from the checkpoint changes nothing:
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -47,24 +51,50 @@ def request_stream(spark: SparkSession, path: str, kind: str,
     return r.parquet(path)
 
 
-def _write_batch(df: DataFrame, sink: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(sink, name, f"batch_id={batch_id}"))
+def new_attempt() -> str:
+    """A fresh, time-ordered name for one attempt at writing a micro-batch."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def read_sink(spark: SparkSession, sink: str, name: str) -> DataFrame | None:
+def _write_batch(df: DataFrame, sink: str, name: str, batch_id: int, attempt: str) -> None:
+    df.write.parquet(os.path.join(sink, name, f"batch_id={batch_id}", f"attempt={attempt}"))
+
+
+def _read_all(spark: SparkSession, sink: str, name: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(os.path.join(sink, name))
+        return spark.read.option("basePath", os.path.join(sink, name)) \
+            .parquet(os.path.join(sink, name))
     except AnalysisException:
         return None
 
 
+def committed(spark: SparkSession, sink: str) -> DataFrame | None:
+    """(batch_id, attempt) of the committed attempt of every micro-batch."""
+    prog = _read_all(spark, sink, PROGRESS)
+    if prog is None:
+        return None
+    return prog.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+
+def read_sink(spark: SparkSession, sink: str, name: str) -> DataFrame | None:
+    """Rows of the committed attempts of one output, without the folder columns."""
+    df = _read_all(spark, sink, name)
+    done = committed(spark, sink)
+    if df is None or done is None:
+        return None
+    return df.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi") \
+        .drop("batch_id", "attempt")
+
+
 # ---------------------------------------------------------------- sales
 
 
 def _last_ids(spark: SparkSession, sink: str, batch_id: int) -> tuple[int, int]:
-    prog = read_sink(spark, sink, PROGRESS)
+    prog = _read_all(spark, sink, PROGRESS)
     if prog is None:
         return 0, 0
+    done = committed(spark, sink)
+    prog = prog.join(done, ["batch_id", "attempt"], "left_semi")
     row = prog.filter(F.col("batch_id") < batch_id).agg(
         F.max("last_sale_id").alias("s"), F.max("last_item_id").alias("i")).first()
     return int(row["s"] or 0), int(row["i"] or 0)
@@ -76,23 +106,24 @@ def sale_batch_writer(sink: str, products: DataFrame, accounts: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        attempt = new_attempt()
         try:
             last_sale, last_item = _last_ids(spark, sink, batch_id)
             numbered = S.numbered_sales(batch, last_sale, last_item, products).persist()
             exact = S.with_exact_amounts(S.accepted_requests(batch))
-            _write_batch(S.sales_table(numbered), sink, "sales", batch_id)
-            _write_batch(S.sale_items_table(numbered), sink, "sale_items", batch_id)
+            _write_batch(S.sales_table(numbered), sink, "sales", batch_id, attempt)
+            _write_batch(S.sale_items_table(numbered), sink, "sale_items", batch_id, attempt)
             _write_batch(S.sale_journal(numbered, products, accounts), sink, "journal_lines",
-                         batch_id)
-            _write_batch(S.loyalty_deltas(exact), sink, "loyalty_deltas", batch_id)
-            _write_batch(S.sale_rejects(batch), sink, "rejects", batch_id)
+                         batch_id, attempt)
+            _write_batch(S.loyalty_deltas(exact), sink, "loyalty_deltas", batch_id, attempt)
+            _write_batch(S.sale_rejects(batch), sink, "rejects", batch_id, attempt)
             ids = numbered.agg(F.max("sale_id").alias("s"),
                                F.max(F.col("first_item_id") + F.col("line_count") - 1)
                                .alias("i")).first()
             progress = spark.createDataFrame(
                 [(int(ids["s"] or last_sale), int(ids["i"] or last_item))],
                 "last_sale_id long, last_item_id long")
-            _write_batch(progress, sink, PROGRESS, batch_id)
+            _write_batch(progress, sink, PROGRESS, batch_id, attempt)
             numbered.unpersist()
         finally:
             batch.unpersist()
@@ -116,8 +147,7 @@ def sale_sink_tables(spark: SparkSession, sink: str, customers: DataFrame) -> di
     """The accumulated outputs of the sale stream, customers with loyalty applied."""
     out = {}
     for name in ("sales", "sale_items", "journal_lines", "rejects"):
-        df = read_sink(spark, sink, name)
-        out[name] = df.drop("batch_id") if df is not None else None
+        out[name] = read_sink(spark, sink, name)
     deltas = read_sink(spark, sink, "loyalty_deltas")
     if deltas is not None:
         per = deltas.groupBy("customer_id").agg(
@@ -267,8 +297,9 @@ def payment_batch_writer(sink: str, invoices: DataFrame, bills: DataFrame,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        attempt = new_attempt()
         try:
-            _write_batch(batch, sink, "changes", batch_id)
+            _write_batch(batch, sink, "changes", batch_id, attempt)
             journals = []
             for kind, docs in ((INVOICE, invoices), (BILL, bills)):
                 numbers = docs.select(F.col(kind.key).alias("doc_id"), kind.number)
@@ -291,7 +322,10 @@ def payment_batch_writer(sink: str, invoices: DataFrame, bills: DataFrame,
                 journals.append(explode_entries(entries, accounts).select(
                     "seq", "line_no", "entry_date", "memo", "source_type", "source_id",
                     "account_id", "system_key", "debit", "credit", "description"))
-            _write_batch(journals[0].unionByName(journals[1]), sink, "journal_lines", batch_id)
+            _write_batch(journals[0].unionByName(journals[1]), sink, "journal_lines", batch_id,
+                         attempt)
+            _write_batch(batch.sparkSession.createDataFrame([(True,)], "done boolean"), sink,
+                         PROGRESS, batch_id, attempt)
         finally:
             batch.unpersist()
 

@@ -124,3 +124,16 @@ def test_payment_stream_equals_batch(spark, scratch):
                                      accounts(spark)).count()
     assert got == want
     assert J.read_sink(spark, sink, "journal_lines").count() == journal
+
+
+def test_replayed_micro_batch_counts_once(spark, scratch):
+    reqs = _sales(spark)
+    sink = os.path.join(scratch, "sink")
+    process = J.sale_batch_writer(sink, _products(spark), accounts(spark))
+    first = reqs.filter("seq < 20")
+    process(first, 0)
+    process(first, 0)          # the same batch written again after a failure
+    process(reqs.filter("seq >= 20"), 1)
+    got = J.read_sink(spark, sink, "sales")
+    want = S.sales_table(S.numbered_sales(reqs))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
