@@ -71,8 +71,7 @@ def prefix_offsets(df: DataFrame, order_col: str, weights: dict[str, str] | None
     keyed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))
                           .cast("long"))
     if prepare:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keyed = prepare(keyed.repartition(parts, "_bucket"))
+        keyed = prepare(keyed.repartition("_bucket"))
     totals = [F.count(F.lit(1)).alias("_bn")]
     totals += [F.sum(F.col(c).cast("long")).alias(f"_bt_{name}") for name, c in weights.items()]
     per_bucket = keyed.groupBy("_bucket").agg(*totals)

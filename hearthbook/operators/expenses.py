@@ -123,8 +123,10 @@ def resolve_expense_accounts(expenses: DataFrame, accounts: DataFrame) -> DataFr
 def post_expenses(expenses: DataFrame, accounts: DataFrame) -> DataFrame:
     """Two lines per expense with a non-zero total: category account against payment.
 
-    Categories are resolved once per distinct category (a small table) and
-    joined back, instead of matching every expense row against the chart.
+    Categories are resolved once per distinct category and joined back,
+    instead of matching every expense row against the chart.  The category
+    table is derived from the facts, so it is not counted up front: adaptive
+    execution broadcasts it at run time when its shuffle output is small.
     """
     e = expenses.filter(F.col("total_amount") != 0)
     cat_map = resolve_expense_accounts(expenses, accounts) \
@@ -132,8 +134,7 @@ def post_expenses(expenses: DataFrame, accounts: DataFrame) -> DataFrame:
     keys = system_accounts(accounts).select(F.col("system_key").alias("_pk"),
                                             F.col("account_id").alias("_pay_account"))
     e = e.withColumn("_pk", payment_account_key(F.col("payment_method")))
-    j = e.join(bounded_broadcast(cat_map), "category", "left") \
-        .join(bounded_broadcast(keys), "_pk", "left")
+    j = e.join(cat_map, "category", "left").join(bounded_broadcast(keys), "_pk", "left")
     desc1 = F.when(F.col("payee").isNull() | (F.col("payee") == F.lit("")), F.col("category")) \
         .otherwise(F.col("payee"))
     zero = F.lit(0).cast(MONEY)
