@@ -118,6 +118,8 @@ class Tables:
     """Lazy, memoised access to the tables of one data set folder."""
 
     def __init__(self, spark: SparkSession, base: str, check: bool = True):
+        # Timestamps are UTC instants; calendar days and times of day are UTC.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.base = base
         self.check = check
