@@ -30,6 +30,7 @@ def test_merge_skips_unknown_names(spark):
 
 
 def _users(spark):
+    # Made-up users and addresses for the test.
     return spark.createDataFrame(
         [(1, "A", "a@x", 1, True, ts(2025, 1, 1)), (2, "B", "b@x", 6, True, ts(2025, 1, 2)),
          (3, "C", "c@x", 7, True, ts(2025, 1, 3)), (4, "D", "d@x", 6, False, ts(2025, 1, 4))],

@@ -10,6 +10,7 @@ REQ = "seq long, full_name string, email string, loyalty_points long, is_active
 
 
 def _table(spark):
+    # Made-up customers and addresses for the test.
     return spark.createDataFrame([(1, "Ann", "a@x", 5, True), (2, "Bob", None, 0, False),
                                   (7, "Cy", "c@x", 1, True)], SCHEMA)
 
