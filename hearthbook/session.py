@@ -24,6 +24,15 @@ BASE_CONF = {
     "spark.sql.parquet.aggregatePushdown": "true",
 }
 
+# Streaming state (seen request seqs, item balances, document status) never
+# expires, so it is kept in RocksDB on local disk with incremental checkpoints
+# instead of the JVM heap.  Set before any stream starts.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def get_session(master: str | None = None, app_name: str = "hearthbook",
                 shuffle_partitions: int | None = None,
@@ -36,6 +45,7 @@ def get_session(master: str | None = None, app_name: str = "hearthbook",
     if master:
         builder = builder.master(master)
     conf = dict(BASE_CONF)
+    conf.update(STREAMING_CONF)
     conf["spark.ui.enabled"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
