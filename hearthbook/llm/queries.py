@@ -7,14 +7,21 @@ token lists reduced to counts and digests, so that they are cheap to store and c
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chat import format_conversations, read_turn, unescape
 from .contamination import contamination
+from .language import fit_languages, identify
 from .packing import pack, token_pieces
+from .repeats import remove_repeats
 from .simhash import near_duplicates
 from .vectors import near_vectors
+from .web_text import extract_text
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +33,50 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Digests of all turns and of the trained text, read back from formatted conversations."""
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for text, spans in zip(batch.column("formatted").to_pylist(), batch.column("spans").to_pylist()):
+                turns = "".join("{}\n{}\n".format(*read_turn(text[s["start"]:s["end"]])) for s in spans)
+                loss = "".join(unescape(text[s["text_start"]:s["text_end"]]) for s in spans if s["trained"])
+                out.append((len(spans), sha256(turns.encode()).hexdigest(), len(loss),
+                            sha256(loss.encode()).hexdigest(), len(text)))
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
+            columns = zip(*out) if out else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("conv_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    return format_conversations(rows).mapInArrow(
+        per_batch, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+                   "formatted_chars long")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = extract_text(table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents after passages that an earlier document has are cut out, and where they stood."""
+    return remove_repeats(table(spark, data_dir, "documents")).select("doc_id", "text", "removed")
+
+
+def held_out() -> Column:
+    """Whether a document is kept from all training, to measure models on: one in three, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model of the documents that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    found = identify(docs, fit_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score", "ambiguous")
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of ten benchmark words, and of which items."""
     found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
