@@ -18,8 +18,10 @@ from .chat import format_conversations, read_turn, unescape
 from .contamination import contamination
 from .language import fit_languages, identify
 from .packing import pack, token_pieces
+from .quality import fit_quality, judge
 from .repeats import remove_repeats
 from .simhash import near_duplicates
+from .toxicity import fit_toxicity, toxicity
 from .vectors import near_vectors
 from .web_text import extract_text
 
@@ -77,6 +79,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score", "ambiguous")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are well-formed prose, by heuristics that are weighed without labels."""
+    docs = table(spark, data_dir, "documents")
+    return judge(docs, fit_quality(docs))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, by a model of the documents that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    found = toxicity(docs, fit_toxicity(docs.where(~held_out()), table(spark, data_dir, "labels")))
+    return found.select("doc_id", held_out().alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of ten benchmark words, and of which items."""
     found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
