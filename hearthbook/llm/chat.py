@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -82,13 +83,13 @@ def render(turns: Turns, template: Callable[[Turns], str], trained_roles: tuple[
         after = template(turns[:number + 1])
         # Two texts that share no character show what the template puts around any text.
         probes = [template([*turns[:number], (role, mark)]) for mark in "xy"]
-        head = len(commonprefix(probes))
-        tail = len(commonprefix([p[::-1] for p in probes]))
-        around = probes[0][:head], probes[0][len(probes[0]) - tail:]
-        if not (after.startswith(before) and head >= len(before) and len(after) >= head + tail
-                and after.startswith(around[0]) and after.endswith(around[1])):
+        if not all(p.startswith(before) for p in (after, *probes)):
             return Rendered(template(turns), None, number)
-        spans.append(Span(len(before), len(after), head, len(after) - tail, role in trained_roles))
+        new, first, second = (p[len(before):] for p in (after, *probes))
+        head, tail = len(commonprefix([first, second])), len(commonprefix([first[::-1], second[::-1]]))
+        if len(new) < head + tail or not new.startswith(first[:head]) or not new.endswith(first[len(first) - tail:]):
+            return Rendered(template(turns), None, number)
+        spans.append(Span(len(before), len(after), len(before) + head, len(after) - tail, role in trained_roles))
         before = after
     return Rendered(before, spans, None)
 
@@ -103,6 +104,7 @@ def instruction_template(turns: Turns) -> str:
     return "".join(f"[INST]{escape(role)}[/INST]{escape(text)}</s>" for role, text in turns)
 
 
+@lru_cache(maxsize=4096)  # each turn is rendered once for every turn after it
 def escape(text: str) -> str:
     return _CONTROL.sub(r"\1\\\2", text)
 
