@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, NumericType, StringType
 
 from hearthbook.functions.ids import prefix_offsets
 
@@ -20,11 +20,11 @@ def blank(c: Column, dtype) -> Column:
     """True for a missing value: NULL, empty text or (for numbers) zero."""
     if isinstance(dtype, StringType):
         return c.isNull() | (c == F.lit(""))
-    return c.isNull()
+    return c.isNull() | (c == F.lit(0)) if isinstance(dtype, NumericType) else c.isNull()
 
 
 def with_defaults(rows: DataFrame, defaults: dict) -> DataFrame:
-    """Replace missing or empty inputs with per-column defaults (empty text counts as missing)."""
+    """Replace missing or empty inputs with per-column defaults (empty text and zero count as missing)."""
     out = rows
     for col, value in defaults.items():
         dtype = rows.schema[col].dataType

@@ -28,7 +28,7 @@ METADATA_SCHEMA = ("table_name string, row_count bigint, last_id bigint, marker
 
 
 class SnapshotRefused(ValueError):
-    """The snapshot's marker differs or it lists no tables; nothing was written."""
+    """The snapshot's marker differs, or it lists no tables or unknown ones; nothing was written."""
 
 
 def _write_json(df: DataFrame, path: str) -> None:
@@ -68,12 +68,20 @@ def export_snapshot(spark: SparkSession, data_dir: str, out_dir: str, marker: st
 
 
 def read_snapshot_table(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame | None:
-    """A table of a snapshot with its declared schema, or None when the dataset is missing."""
-    path = os.path.join(snapshot_dir, name)
+    """A table of a snapshot with its declared schema, or None when the dataset is missing.
+
+    Reading a damaged line is an error.
+    """
+    return _read_json(spark, os.path.join(snapshot_dir, name), SCHEMAS[name])
+
+
+def _read_json(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
-        return spark.read.schema(SCHEMAS[name]).option("timestampFormat", TIMESTAMP_FORMAT) \
-            .json(path)
-    except AnalysisException:
+        return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT) \
+            .option("mode", "FAILFAST").json(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -84,21 +92,18 @@ def restore_snapshot(spark: SparkSession, snapshot_dir: str, marker: str,
     The table list is the snapshot's metadata (one row per table), read
     before anything is written.
     """
-    try:
-        meta = spark.read.schema(METADATA_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT) \
-            .json(os.path.join(snapshot_dir, METADATA))
-        listed = meta.select("table_name", "marker").collect()
-    except AnalysisException:
-        listed = []
+    meta = _read_json(spark, os.path.join(snapshot_dir, METADATA), METADATA_SCHEMA)
+    listed = [] if meta is None else meta.select("table_name", "marker").collect()
     if not listed:
         raise SnapshotRefused("snapshot has no table list")
     if any(r["marker"] != marker for r in listed):
         raise SnapshotRefused("snapshot marker differs")
+    unknown = sorted(str(r["table_name"]) for r in listed if r["table_name"] not in SCHEMAS)
+    if unknown:
+        raise SnapshotRefused(f"snapshot lists unknown tables: {', '.join(unknown)}")
     counts = None
     for r in listed:
         name = r["table_name"]
-        if name not in SCHEMAS:
-            continue
         df = read_snapshot_table(spark, snapshot_dir, name)
         if df is None:
             df = spark.createDataFrame([], SCHEMAS[name])

@@ -64,7 +64,10 @@ def _read_all(spark: SparkSession, sink: str, name: str) -> DataFrame | None:
     try:
         return spark.read.option("basePath", os.path.join(sink, name)) \
             .parquet(os.path.join(sink, name))
-    except AnalysisException:
+    except AnalysisException as e:
+        # Nothing written yet, or a first attempt that left no file; anything else is an error.
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -94,3 +95,21 @@ def test_snapshot_marker_checked_and_missing_dataset_empties(spark, scratch):
     counts = {r.table_name: r.row_count for r in SN.restore_snapshot(spark, snap, "m1", out)
               .collect()}
     assert counts["stock_moves"] == 0 and counts["accounts"] == 2
+
+
+def test_damaged_snapshots_are_refused(spark, scratch):
+    snap = os.path.join(scratch, "damaged")
+    meta = {"row_count": 1, "last_id": 1, "marker": "m1"}
+    for name, text in [("_metadata", json.dumps({"table_name": "suppliers", **meta})),
+                       ("suppliers", '{"supplier_id": 1, "name": "Mi')]:  # cut off for the test
+        os.makedirs(os.path.join(snap, name))
+        with open(os.path.join(snap, name, "part.json"), "w") as f:
+            f.write(text)
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|FAILED_READ_FILE"):
+        SN.restore_snapshot(spark, snap, "m1", os.path.join(scratch, "damaged-out")).collect()
+    with open(os.path.join(snap, "_metadata", "more.json"), "w") as f:
+        f.write(json.dumps({"table_name": "recipes", **meta}))
+    out = os.path.join(scratch, "unknown-out")
+    with pytest.raises(SN.SnapshotRefused, match="recipes"):
+        SN.restore_snapshot(spark, snap, "m1", out)
+    assert not os.path.exists(out)
