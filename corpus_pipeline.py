@@ -24,10 +24,13 @@ def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document of the smallest id in each group, once if rows repeat."""
+    """Keeps the document of the smallest id in each group; rows that share id and text count once.
+
+    Documents without an id stay, but for repeated texts.
+    """
     groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    copies = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first")).where("not first")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +42,10 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with ten consecutive words of a benchmark item, or a whole shorter one, go."""
+    """Documents with ten consecutive words of a benchmark item, or a whole shorter one, go.
+
+    Those without an id can't be named, so they stay.
+    """
     hits = contamination(docs, table(spark, data_dir, "benchmark"), window=10)
     return docs.join(hits.where("size(spans) > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
