@@ -21,7 +21,7 @@ def test_stages(spark, tmp_path):
     rows = [(i, prose(150)) for i in range(60)]
     rows += [(100, rows[3][1]), (101, rows[4][1] + " end"), (102, prose(99) + " " + shared + " " + prose(99)),
              (103, prose(99) + " " + shared + " " + prose(99)), (104, prose(50) + " " + item + " " + prose(50)),
-             (105, " ".join(w + "###" for w in prose(90).split())), (106, None), (107, "")]
+             (105, " ".join(w + "###" for w in prose(90).split())), (106, None), (107, ""), (None, prose(120))]
     docs = spark.createDataFrame([(i, t, "en", None, len(t or "")) for i, t in [*rows, rows[5]]],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -30,7 +30,7 @@ def test_stages(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
     kept = {r.doc_id: r for r in docs.collect()}
-    assert set(kept) == {*range(60), 102, 103}
+    assert set(kept) == {*range(60), 102, 103, None}
     assert shared[50:400] in kept[102].text and shared[50:400] not in kept[103].text
     assert all(r.n_chars == len(r.text) for r in kept.values())
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
