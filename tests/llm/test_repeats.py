@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from hearthbook.llm.repeats import cut_points, remove_repeats
+from hearthbook.llm.repeats import remove_repeats, windows
 
 RNG = random.Random(1)
 
@@ -14,15 +14,24 @@ def words(n):
     return " ".join("".join(RNG.choices("abcdefghiéß漢", k=RNG.randint(1, 9))) for _ in range(n))
 
 
-def test_cuts_follow_content():
-    passage, joined = words(400), []
-    for before in ("", "x", "some other words "):
+def test_windows_follow_content():
+    passage, found = words(400), []
+    for before in ("", "x ", "some other words "):
         raw = np.frombuffer((before + passage).encode(), np.uint8)
-        cuts = cut_points(raw, np.array([0, len(raw)]))
-        joined.append({len(raw) - c for c in cuts} - {len(raw)})
-        assert all(raw[c] & 0xC0 != 0x80 for c in cuts)
-    assert len(joined[0]) > 60
-    assert len(joined[0] ^ joined[1]) <= 3 and len(joined[0] ^ joined[2]) <= 4
+        w = windows(raw, np.array([0, len(raw)]), 128)
+        assert all(raw[s] & 0xC0 != 0x80 for s in w.start) and w.length.min() >= 127
+        found.append({(len(raw) - s, n, d, a) for s, n, d, a in zip(w.start, w.length, w.digest, w.anchor)})
+    assert len(found[0]) > 300
+    assert found[0] < found[1] and found[0] < found[2]
+
+
+def test_every_short_passage_is_cut_from_end_to_end(spark):
+    passages = [words(51) for _ in range(1500)]
+    rows = [(i, f"{words(9)} before{i} {passages[i % 1500]} after{i} {words(9)}") for i in range(3000)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r.doc_id: r.text for r in got}
+    assert all(texts[i] == rows[i][1] for i in range(1500))
+    assert all(texts[i] == rows[i][1].replace(passages[i - 1500] + " ", "") for i in range(1500, 3000))
 
 
 @pytest.fixture(scope="module")
