@@ -39,20 +39,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id"
     whose whole text stands elsewhere keeps its row with an empty text.
 
     All columns are kept, but a column named ``removed`` is replaced.  Rows without id or
-    text, and texts without words, come back as they are.  Rows that share an id count as
-    one document.
+    text, and texts without words, come back as they are.  Rows that share id and text
+    count as one document.
     """
     rest = [c for c in docs.columns if c.lower() != "removed"]
     rows = pick(docs, **{c: c for c in rest})
     plain = pick(docs, doc_id=id_col, text=text_col).where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    plain = plain.withColumn("version", F.xxhash64("doc_id", "text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             found = windows(*text_bytes(batch.column("text")), min_bytes)
             _, one = np.unique(found.place, return_index=True)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(found.row[one])),
-                                              pa.array(found.anchor[one].view(np.int64))], ["doc_id", "anchor"])
+            yield pa.RecordBatch.from_arrays([batch.column("version").take(pa.array(found.row[one])),
+                                              pa.array(found.anchor[one].view(np.int64))], ["version", "anchor"])
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -63,21 +64,24 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id"
             at = np.flatnonzero(np.isin(found.anchor, wanted))
             row = found.row[at]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(found.digest[at].view(np.int64)),
-                 pa.array((found.start[at] - ends[row]).astype(np.int32)), pa.array(found.length[at].astype(np.int32))],
-                ["doc_id", "digest", "start", "length"])
+                [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)),
+                 pa.array(found.digest[at].view(np.int64)), pa.array((found.start[at] - ends[row]).astype(np.int32)),
+                 pa.array(found.length[at].astype(np.int32))], ["doc_id", "version", "digest", "start", "length"])
 
-    pieces = saved(plain.mapInArrow(anchors, "doc_id long, anchor long"), "anchors")
+    pieces = saved(plain.mapInArrow(anchors, "version long, anchor long"), "anchors")
     common = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    near = pieces.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    places = saved(plain.join(near, "doc_id").mapInArrow(around, "doc_id long, digest long, start int, length int"),
-                   "windows")
-    shared = (places.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    near = pieces.join(common, "anchor").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
+    places = saved(plain.join(near, "version").mapInArrow(
+        around, "doc_id long, version long, digest long, start int, length int"), "windows")
+    document = F.struct("doc_id", "version")
+    shared = (places.groupBy("digest").agg(F.min(document).alias("first"), F.max(document).alias("last"))
               .where("first < last").drop("last"))
-    cuts = (places.join(shared, "digest").where("doc_id > first")
-            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("cuts")))
-    cuts = cuts.select(F.col("doc_id").alias("_id"), F.sort_array("cuts").alias("_cuts"))
-    hit = rows.join(cuts, F.expr(f"cast(`{id_col}` as long)") == F.col("_id"), "left").drop("_id")
+    cuts = (places.join(shared, "digest").where(document > F.col("first")).groupBy("doc_id", "version")
+            .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_cuts"))
+            .withColumnsRenamed({"doc_id": "_id", "version": "_version"}))
+    own = f"cast(`{id_col}` as long)"
+    hit = rows.join(cuts, F.expr(f"{own} = _id and xxhash64({own}, cast(`{text_col}` as string)) = _version"), "left")
+    hit = hit.drop("_id", "_version")
     schema = rows.withColumn("removed", F.lit(None).cast(_SPANS)).schema
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,5 +70,12 @@ def test_other_text_stays(made):
     assert [r.text for r in got if r.doc_id == 100] == ["", ""]
 
 
+def test_rows_of_one_id_with_different_texts(spark):
+    first, second = words(60), words(60)
+    rows = [(1, f"one {first}"), (2, f"two {first}"), (2, "é" * 30 + words(90)), (3, f"three {second}"), (3, f"four {second}")]
+    got = {r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got in ({rows[0][1], "two ", rows[2][1], "three ", rows[4][1]}, {rows[0][1], "two ", rows[2][1], rows[3][1], "four "})
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
