@@ -1,4 +1,4 @@
-"""Remove passages that several documents share, by digests of overlapping windows.
+"""Remove passages that documents share or repeat, by digests of overlapping windows.
 
 Every window of whole words that is as long as the shortest passage has an anchor, the
 piece in it with the least hash, so equal windows have equal anchors wherever they stand.
@@ -30,12 +30,12 @@ _SPANS = "array<struct<start:int,end:int>>"
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """The documents with each shared passage left in one of them, and ``removed``.
+    """The documents with each repeated passage left in one place, and ``removed``.
 
     Passages are whole words with what stands between them, ``min_bytes`` or more in all;
     the end of a text counts as a space.  A passage stays in the document of the smallest
-    id that has it and is cut out of the others; ``removed`` has the spans in the old text,
-    in code points.  Shorter passages stay, as do repeats within one document.  A document
+    id that has it, at its first place there, and is cut out everywhere else; ``removed``
+    has the spans in the old text, in code points.  Shorter passages stay.  A document
     whose whole text stands elsewhere keeps its row with an empty text.
 
     All columns are kept, but a column named ``removed`` is replaced.  Rows without id or
@@ -66,17 +66,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)),
                  pa.array(found.digest[at].view(np.int64)), pa.array((found.start[at] - ends[row]).astype(np.int32)),
-                 pa.array(found.length[at].astype(np.int32))], ["doc_id", "version", "digest", "start", "length"])
+                 pa.array(found.length[at].astype(np.int32)),
+                 pa.array(_again(row, found.digest[at], found.start[at], found.length[at]))],
+                ["doc_id", "version", "digest", "start", "length", "again"])
 
     pieces = saved(plain.mapInArrow(anchors, "version long, anchor long"), "anchors")
     common = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
     near = pieces.join(common, "anchor").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
     places = saved(plain.join(near, "version").mapInArrow(
-        around, "doc_id long, version long, digest long, start int, length int"), "windows")
+        around, "doc_id long, version long, digest long, start int, length int, again boolean"), "windows")
     document = F.struct("doc_id", "version")
-    shared = (places.groupBy("digest").agg(F.min(document).alias("first"), F.max(document).alias("last"))
+    once = places.where("not again")
+    shared = (once.groupBy("digest").agg(F.min(document).alias("first"), F.max(document).alias("last"))
               .where("first < last").drop("last"))
-    cuts = (places.join(shared, "digest").where(document > F.col("first")).groupBy("doc_id", "version")
+    late = once.join(shared, "digest").where(document > F.col("first")).select("doc_id", "version", "start", "length")
+    cuts = (late.union(places.where("again").select(late.columns)).groupBy("doc_id", "version")
             .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_cuts"))
             .withColumnsRenamed({"doc_id": "_id", "version": "_version"}))
     own = f"cast(`{id_col}` as long)"
@@ -155,6 +159,16 @@ def windows(raw: np.ndarray, rows: np.ndarray, min_bytes: int) -> Windows:
     return Windows(row[word], start[word], stop[last] - start[word], digests(word, last), hashes[place], place)
 
 
+def _again(row: np.ndarray, digest: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Whether the same text has the window before, and not overlapping with it."""
+    order = np.lexsort((row, digest))  # keeps the order of the places
+    new = np.r_[True, (np.diff(row[order]) != 0) | (np.diff(digest[order]) != 0)][:len(order)]
+    first = start[order[new]][np.cumsum(new) - 1]
+    out = np.zeros(len(order), bool)
+    out[order] = start[order] >= first + length[order]
+    return out
+
+
 def _least(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Where the least value of each range is, the first one if there are several."""
     found = np.zeros(len(begin), np.int64)

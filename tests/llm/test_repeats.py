@@ -60,7 +60,9 @@ def test_other_text_stays(made):
     before = {r[0]: r[1] for r in rows}
     assert len(got) == len(rows)
     for r in got:
-        if r.doc_id is None or r.doc_id >= 60 and r.doc_id != 100:
+        if r.doc_id == 104:  # one of three
+            assert r.text == before[104][:len(before[104]) // 3]
+        elif r.doc_id is None or r.doc_id >= 60 and r.doc_id != 100:
             assert (r.text, r.removed) == (before[r.doc_id], [])
         else:
             text = before[r.doc_id]
