@@ -7,7 +7,7 @@ out, documents with benchmark passages go, and the rest is tokenized and packed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm.common import saved
@@ -19,6 +19,14 @@ from hearthbook.llm.repeats import remove_repeats
 from hearthbook.llm.simhash import near_duplicates
 
 
+def key() -> Column:
+    """What tells documents apart: the id, or for those without one a number from their text.
+
+    Such numbers are high, so that of equal passages the one in a document with an id stays.
+    """
+    return F.coalesce(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), F.lit(1 << 62)) + F.lit(1 << 62))
+
+
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return accepted(docs)
 
@@ -26,28 +34,28 @@ def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document of the smallest id in each group; rows that share id and text count once.
 
-    Documents without an id stay, but for repeated texts.
+    A document without an id stays only where no other of its group has one.
     """
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    copies = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first")).where("not first")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    keyed = docs.withColumn("_key", key())
+    groups = near_duplicates(keyed, shingle_words=4, max_bits=4, id_col="_key").withColumnRenamed("doc_id", "_key")
+    copies = groups.groupBy("_key").agg(F.max(F.col("_key") == F.col("component_id")).alias("first")).where("not first")
+    return keyed.join(copies, "_key", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that had nothing but shared passages stay with an empty text."""
-    cut = remove_repeats(docs)
+    cut = remove_repeats(docs.withColumn("_key", key()), id_col="_key")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with ten consecutive words of a benchmark item, or a whole shorter one, go.
-
-    Those without an id can't be named, so they stay.
-    """
-    hits = contamination(docs, table(spark, data_dir, "benchmark"), window=10)
-    return docs.join(hits.where("size(spans) > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents with ten consecutive words of a benchmark item, or a whole shorter one, go."""
+    keyed = docs.withColumn("_key", key())
+    hits = contamination(keyed, table(spark, data_dir, "benchmark"), window=10, id_col="_key")
+    hits = hits.where("size(spans) > 0").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(hits, "_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

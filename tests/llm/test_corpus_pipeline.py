@@ -35,3 +35,18 @@ def test_stages(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in kept.values())
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(kept)
+
+
+def test_documents_without_an_id(spark, tmp_path):
+    shared, item = prose(80), prose(30)
+    texts = [(1, prose(150)), (2, f"{prose(99)} {shared} {prose(99)}")]
+    own = prose(120)
+    texts += [(None, texts[0][1] + " end"), (None, f"{prose(99)} {shared} {prose(99)}"), (None, f"{prose(50)} {item} {prose(50)}"),
+              (None, own)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    kept = docs.collect()
+    assert {r.text for r in kept} >= {texts[0][1], texts[1][1], own} and len(kept) == 4
+    assert [shared in r.text for r in kept].count(True) == 1
