@@ -59,7 +59,7 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     The first pass judges each block of text by its share of stop words, its length
     and its share of link text; menus, footers, forms, adverts, comments and the
     like, known by their elements, are out at once.  A page with an article or main
-    element has its text in there alone.  In the second pass, blocks too short or too
+    element has its text in there alone, where links are no sign against a block.  In the second pass, blocks too short or too
     odd to judge take the label of the nearest judged block.
 
     White space inside a block is one space; blocks are joined by line breaks.  A
@@ -89,7 +89,7 @@ def main_text(html: str) -> str:
 def _judge(block: Block) -> bool | None:
     """Whether a block is main text; None if it doesn't show by itself."""
     if block.link_chars > LINK_SHARE * len(block.text):
-        return False
+        return None if block.main else False
     if len(block.text) < SHORT_CHARS:
         return None
     words = block.text.lower().split()

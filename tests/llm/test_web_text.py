@@ -19,6 +19,7 @@ ODD = "Xq*** zzv&&& qqw$$$ " * 8
     (f"<article><h1>Odd</h1><p>{ODD}</p></article>", "Odd\n" + ODD.strip()),
     (f"<div>{ODD}</div><div>near</div><div>{LONG}</div><div>{LONG}</div>", f"near\n{LONG}\n{LONG}"),
     ("<article><p>one</p><script>if (a<b) x='</p>'</script><style>p{}</style><!-- no --><p>tw<i>o</i></p></artic", "one\ntwo"),
+    (f"<article><h1>Title</h1><p><a href=x>Author</a></p><p>{LONG}</p></article>", f"Title\nAuthor\n{LONG}"),
     ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc d"),
 ])
 def test_pages(html, text):
