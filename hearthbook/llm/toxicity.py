@@ -59,14 +59,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic") -> ToxicityModel:
     """Learn from documents and the labels (0 or 1) that some of them have.
 
-    Telling words come from a sample of TRAINING_TEXTS labels, and so do the texts that
-    the classifier is fitted on.  The voters are compared on all documents.  Null labels
+    Telling words come from a sample of TRAINING_TEXTS labels of these documents, and so do
+    the texts that the classifier is fitted on.  The voters are compared on all documents.  Null labels
     are left out, several of one document are averaged.  Without labels, the general
     insults vote alone.
     """
     known = (pick(labels, doc_id=id_col, toxic=label_col).where("doc_id is not null and toxic is not null")
              .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg((F.avg("toxic") > 0.5).alias("toxic")))
     texts = documents(docs, id_col, text_col).where("text is not null")
+    known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
     labelled = saved(texts.join(F.broadcast(sample(known, "doc_id")), "doc_id").select("text", "toxic")
                      .dropDuplicates(["text"]), "labelled")
     voters = {word: 1 << n for n, words in enumerate(INSULTS) for word in words.split()}

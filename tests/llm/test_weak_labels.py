@@ -89,6 +89,13 @@ def test_toxicity_of_held_out_texts(toxic):
     assert not any(r.toxic for r in got if r.doc_id is None or r.doc_id >= 9000)
 
 
+def test_labels_of_other_documents_take_no_place_in_the_sample(spark, toxic):
+    docs, labels = toxic
+    others = spark.range(100_000, 3_000_000).selectExpr("id as doc_id", "0L as toxic")
+    training = docs.where("doc_id < 400")
+    assert "gruk" in " ".join(fit_toxicity(training, labels.union(others)).voters)
+
+
 def test_toxicity_without_labels_or_documents(toxic):
     docs, labels = toxic
     assert toxicity(docs, fit_toxicity(docs, labels.limit(0))).count() == 603
