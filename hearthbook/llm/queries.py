@@ -14,14 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .byte_bpe import decode, encode
 from .chat import format_conversations, read_turn, unescape
 from .contamination import contamination
 from .language import fit_languages, identify
+from .negatives import hard_negatives
 from .packing import pack, token_pieces
 from .quality import fit_quality, judge
 from .repeats import remove_repeats
 from .simhash import near_duplicates
 from .toxicity import fit_toxicity, toxicity
+from .trie import prefix_trie
 from .vectors import near_vectors
 from .web_text import extract_text
 
@@ -105,6 +108,11 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors(table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
+def training_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its five nearest of the same label."""
+    return hard_negatives(rows.withColumn("anchor", F.expr("vec_id % 100 = 0")))
+
+
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in 4 bits or fewer."""
     found = near_duplicates(table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
@@ -117,5 +125,43 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), max_tokens=4096)
 
 
-def _digest(text: Column) -> Column:
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of all documents, and digests of their token ids and of the text decoded from these."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = decode(encode(table(spark, data_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", "n_tokens", _digest("tokens").alias("ids_sha256"), _digest("decoded").alias("decoded_sha256"))
+
+
+def conversation_prefixes(rows: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """What conversations share at each common beginning, and a digest of the ids of those that end there."""
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, digest = None, sha256()
+        for batch in batches:
+            done = []
+            for key, ids in zip(batch.column("node").to_pylist(), batch.column("conv_ids").to_pylist()):
+                if key != node:
+                    if node is not None:
+                        done.append((node, digest.hexdigest()))
+                    node, digest = key, sha256()
+                else:
+                    digest.update(b",")
+                digest.update(",".join(map(str, ids)).encode())
+            yield _end_digests(done)
+        if node is not None:
+            yield _end_digests([(node, digest.hexdigest())])
+
+    trie = prefix_trie(rows, conversations)
+    ends = (trie.ends.repartition("node").sortWithinPartitions("node", F.col("conv_ids")[0])
+            .mapInArrow(per_partition, "node binary, ends_sha256 string"))
+    return trie.nodes.join(ends, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", _digest(F.lit(""))).alias("ends_sha256"))
+
+
+def _end_digests(rows: list[tuple[bytes, str]]) -> pa.RecordBatch:
+    nodes, digests = zip(*rows) if rows else ([], [])
+    return pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(digests, pa.string())], ["node", "ends_sha256"])
+
+
+def _digest(text: Column | str) -> Column:
     return F.sha2(text, 256)
