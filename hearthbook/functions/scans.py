@@ -22,10 +22,14 @@ from hearthbook.functions.ids import ROWS_PER_BUCKET, key_bounds
 
 
 def previous_value(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET, bounds: tuple | None = None) -> DataFrame:
     """Add ``out_col`` = ``value_col`` of the row just before in ``order_col`` order
-    within the same ``key`` (skipping NULL values); NULL when there is none."""
-    lo, hi, n = key_bounds(df, order_col)
+    within the same ``key`` (skipping NULL values); NULL when there is none.
+
+    ``bounds`` = (min, max, count) of the order column may come from a cheaper superset
+    of the rows, such as the raw table; it only sizes the buckets.
+    """
+    lo, hi, n = bounds or key_bounds(df, order_col)
     if not n:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
     buckets = max(1, -(-int(n) // rows_per_bucket))

@@ -1,12 +1,9 @@
 """The whole document-request job over ``doc_requests``.
 
-Every request kind is applied: invoice and bill updates (with payment
-postings), purchase-order status changes and receipts, bills made from
-orders (with their postings) and deletes of drafts (with their entries).
-Each kind is judged against the stored tables; the outputs are then combined
-so that a deleted document also loses its updates, payments and entries, and
-an order's final status is that of its latest status request or receipt in
-arrival order.
+Invoice and bill updates with their payments, status changes and receipts of purchase
+orders, bills made from orders and deletes of drafts apply in arrival order.  A deleted
+document also loses its earlier updates, payments and entries; stock that an order
+brought stays.
 
 ``process_doc_requests`` returns one verdict per distinct request;
 ``run_process_doc_requests`` writes every output table.
@@ -17,51 +14,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.dedupe import drop_repeats
+from hearthbook.functions.written import written
 from hearthbook.operators import billing as B
 from hearthbook.operators import inventory as I
 from hearthbook.operators import purchasing as P
+from hearthbook.operators.documents import DELETES, judge_requests
 from hearthbook.operators.ledger import post_document_entries
 from hearthbook.sources.tables import QTY, Tables
 
-KINDS = ["invoice_update", "invoice_delete", "bill_update", "bill_delete", "po_status",
-         "po_receipt", "po_bill", "po_delete"]
 VERDICT_COLS = ["seq", "kind", "doc_id", "accepted", "reason"]
 
 
-def _verdicts(t: Tables) -> DataFrame:
-    req = drop_repeats(t.doc_requests).select("seq", "kind", "doc_id")
-    reasons = []
-    for kind in (B.INVOICE, B.BILL):
-        _, rej = B.split_updates(t.doc_requests, t[kind.table], kind)
-        reasons.append(rej)
-    checked = P.validate_doc_requests(t.doc_requests, t.invoices, t.bills, t.purchase_orders)
-    reasons.append(checked.filter(F.col("kind") == "po_status")
-                   .filter(~F.col("accepted")).select("seq", "reason"))
-    _, rec_rej = I.receipt_requests(t.doc_requests, t.purchase_orders)
-    reasons.append(rec_rej)
-    _, bill_rej = P.bill_purchase_orders(t.doc_requests, t.purchase_orders, t.bills, t.suppliers)
-    reasons.append(bill_rej)
-    deletes = P.delete_drafts(t.doc_requests, t.invoices, t.bills, t.purchase_orders)
-    reasons.append(deletes.filter(~F.col("deleted")).select("seq", "reason"))
-    reasons.append(req.filter(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)))
-                   .select("seq", F.lit("unknown_kind").alias("reason")))
-    all_reasons = reasons[0]
-    for r in reasons[1:]:
-        all_reasons = all_reasons.unionByName(r)
-    j = req.join(all_reasons, "seq", "left")
-    return j.select("seq", "kind", "doc_id", F.col("reason").isNull().alias("accepted"), "reason")
+def judged(t: Tables) -> DataFrame:
+    return judge_requests(t.doc_requests, t.invoices, t.bills, t.purchase_orders, t.suppliers)
 
 
 def process_doc_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of every distinct document request: seq, kind, doc_id, accepted, reason."""
-    return _verdicts(Tables(spark, data_dir))
+    found = judged(Tables(spark, data_dir))
+    return found.withColumn("accepted", F.col("reason").isNull()).select(VERDICT_COLS)
 
 
 def document_outputs(t: Tables) -> dict[str, DataFrame]:
     """Every table the document job writes."""
-    deletes = P.delete_drafts(t.doc_requests, t.invoices, t.bills, t.purchase_orders)
-    gone = deletes.filter("deleted").select("kind", "doc_id")
+    found = written(judged(t), "judged-requests")
+    accepted = found.filter(F.col("reason").isNull()).drop("reason")
+    gone = accepted.filter(F.col("kind").isin(*DELETES)).select("kind", "doc_id")
 
     def removed(kind: str) -> DataFrame:
         return gone.filter(F.col("kind") == kind).select("doc_id")
@@ -69,8 +47,7 @@ def document_outputs(t: Tables) -> dict[str, DataFrame]:
     outs: dict[str, DataFrame] = {}
     journals = []
     for kind in (B.INVOICE, B.BILL):
-        acc, _ = B.split_updates(t.doc_requests, t[kind.table], kind)
-        acc = acc.join(removed(kind.delete_kind), "doc_id", "left_anti")
+        acc = accepted.filter(F.col("kind") == kind.update_kind).join(removed(kind.delete_kind), "doc_id", "left_anti")
         updated = B.apply_updates(t[kind.table], acc, kind)
         full = t[kind.table].drop(*[c for c in updated.columns if c != kind.key]) \
             .join(updated, kind.key)
@@ -82,7 +59,9 @@ def document_outputs(t: Tables) -> dict[str, DataFrame]:
                         .select("source_type", "source_id", "seq", "line_no", "entry_date",
                                 "memo", "account_id", "system_key", "debit", "credit",
                                 "description"))
-    new, _ = P.bill_purchase_orders(t.doc_requests, t.purchase_orders, t.bills, t.suppliers)
+    billed = accepted.filter(F.col("kind") == "po_bill").select("seq", "at", "created_by", "doc_id", "supplier_ref",
+                                                                "due_date")
+    new = written(P.bills_from_requests(billed, t.purchase_orders, t.bills), "new-bills")
     outs["bills"] = outs["bills"].unionByName(P.bills_from_orders_table(new))
     bill_lines, _ = post_document_entries(P.bills_from_orders_journal(new), t.accounts,
                                           "source_id")
@@ -102,9 +81,8 @@ def document_outputs(t: Tables) -> dict[str, DataFrame]:
         sources = sources.unionByName(p)
     outs["journal_sources_removed"] = sources
 
-    receipts, _ = I.receipt_requests(t.doc_requests, t.purchase_orders)
-    status_req = drop_repeats(t.doc_requests.filter(F.col("kind") == "po_status")) \
-        .filter(F.col("status").isin(*P.PO_STATUSES))
+    receipts = accepted.filter(F.col("kind") == "po_receipt")
+    status_req = accepted.filter(F.col("kind") == "po_status")
     moves = (status_req.select("seq", F.col("doc_id").alias("po_id"), "status", "at")
              .unionByName(receipts.select("seq", F.col("doc_id").alias("po_id"),
                                           F.lit("received").alias("status"), "at")))
@@ -122,8 +100,7 @@ def document_outputs(t: Tables) -> dict[str, DataFrame]:
         (F.col(c) + F.coalesce("_d", F.lit(0))).cast(QTY).alias(c)
         if c == "quantity_on_hand" else F.col(c) for c in t.stock_items.columns])
     outs["inventory_transactions"] = rs
-    verdicts = _verdicts(t)
-    outs["rejects"] = verdicts.filter(~F.col("accepted")).select("seq", "reason")
+    outs["rejects"] = found.filter(F.col("reason").isNotNull()).select("seq", "reason")
     return outs
 
 

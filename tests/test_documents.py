@@ -1,28 +1,157 @@
-"""The whole document-request job agrees with the per-kind jobs and partitions the requests."""
+"""Document requests are judged by the state just before them; invented requests, and the stored ones."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
-from hearthbook.operators import billing as B
+from builders import accounts, d, table, ts
+from hearthbook.operators.documents import DELETES, KINDS, judge_requests
+from hearthbook.operators.purchasing import PO_STATUSES
 from hearthbook.plans import documents as D
-from hearthbook.sources.tables import Tables
 
 
-def test_verdicts_partition_requests_and_agree(spark, small_dir, scratch):
-    t = Tables(spark, small_dir)
+def _doc(key, number, doc_id, status, total="100", **more):
+    row = {key: doc_id, "status": status, "issue_date": dt.date(2025, 1, 1), "subtotal": d(total), "tax_amount": d(0),
+           "total_amount": d(total), "amount_paid": d(0), "created_by": 1, "created_at": ts(2025, 1, 1),
+           "updated_at": ts(2025, 1, 1), "items": [], number: f"N-{doc_id}"}
+    return row | more
+
+
+def _invoice(doc_id, status):
+    return _doc("invoice_id", "invoice_number", doc_id, status, customer_id=1, discount_amount=d(0))
+
+
+def _bill(doc_id, status, po_id=None):
+    return _doc("bill_id", "bill_number", doc_id, status, supplier_id=1, po_id=po_id)
+
+
+def _order(po_id, status, supplier_id=1):
+    line = {"po_item_id": po_id * 10, "inventory_item_id": 1, "description": "flour", "quantity": d(3), "unit_cost": d("2.5"),
+            "received_quantity": d(0)}
+    return {"po_id": po_id, "supplier_id": supplier_id, "status": status, "created_by": 1, "created_at": ts(2025, 1, 1),
+            "updated_at": ts(2025, 1, 1), "lines": [line]}
+
+
+def _request(seq, kind, doc_id, **more):
+    return {"seq": seq, "at": ts(2025, 3, 1) + dt.timedelta(minutes=seq), "created_by": 1, "kind": kind, "doc_id": doc_id} | more
+
+
+def _reasons(spark, requests, invoices=(), bills=(), orders=()):
+    suppliers = table(spark, "suppliers", [{"supplier_id": 1, "name": "Mill", "is_active": True, "created_at": ts(2025, 1, 1)}])
+    found = judge_requests(table(spark, "doc_requests", requests), table(spark, "invoices", list(invoices)),
+                           table(spark, "bills", list(bills)), table(spark, "purchase_orders", list(orders)), suppliers)
+    return {r.seq: r.reason for r in found.collect()}
+
+
+def test_a_delete_looks_at_the_status_of_that_moment(spark):
+    requests = [_request(1, "invoice_update", 1, status="sent"), _request(2, "invoice_delete", 1),
+                _request(3, "invoice_update", 1, status="draft"), _request(4, "invoice_delete", 1),
+                _request(5, "invoice_update", 1, amount_paid=d(100)), _request(6, "invoice_delete", 1),
+                _request(7, "invoice_update", 2, amount_paid=d(10)), _request(8, "invoice_delete", 2)]
+    assert _reasons(spark, requests, invoices=[_invoice(1, "draft"), _invoice(2, "draft")]) == {
+        1: None, 2: "not_draft", 3: None, 4: None, 5: "not_found", 6: "not_found", 7: None, 8: "not_draft"}
+
+
+def test_an_order_can_be_billed_again_once_its_bill_is_deleted(spark):
+    requests = [_request(1, "po_bill", 20), _request(2, "bill_delete", 10), _request(3, "po_bill", 20),
+                _request(4, "po_bill", 20), _request(5, "po_delete", 21), _request(6, "po_bill", 21),
+                _request(7, "po_bill", 22), _request(8, "po_receipt", 23), _request(9, "po_delete", 23)]
+    orders = [_order(20, "received"), _order(21, "draft"), _order(22, "sent", supplier_id=9), _order(23, "draft")]
+    assert _reasons(spark, requests, bills=[_bill(10, "draft", po_id=20)], orders=orders) == {
+        1: "already_billed", 2: None, 3: None, 4: "already_billed", 5: None, 6: "not_found", 7: "not_found", 8: None,
+        9: "not_draft"}
+
+
+def _one_by_one(requests, invoices, bills, orders):
+    """The verdicts of a store that applies each request before it looks at the next."""
+    status = {("invoice", r["invoice_id"]): r["status"] for r in invoices} | {("bill", r["bill_id"]): r["status"] for r in bills}
+    status |= {("po", r["po_id"]): r["status"] for r in orders}
+    names = [[r["bill_id"], r["po_id"]] for r in bills]
+    supplier = {r["po_id"]: r["supplier_id"] for r in orders}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        if r["seq"] in out:
+            continue
+        kind, what, reason = r["kind"], ((r["kind"] or "").split("_")[0], r["doc_id"]), None
+        if kind not in KINDS:
+            reason = "unknown_kind"
+        elif kind == "po_bill" and r["doc_id"] in [po for _, po in names if po is not None]:
+            reason = "already_billed"
+        elif what not in status or kind == "po_bill" and supplier[r["doc_id"]] != 1:
+            reason = "not_found"
+        elif kind == "po_status":
+            if r.get("status") in PO_STATUSES:
+                status[what] = r["status"]
+            else:
+                reason = "bad_status"
+        elif kind == "po_receipt":
+            status[what] = "received"
+        elif kind == "po_bill":
+            names.append([None, r["doc_id"]])
+        elif kind in DELETES:
+            if status[what] == "draft":
+                del status[what]
+                names = [n for n in names if kind != "bill_delete" or n[0] != r["doc_id"]]
+            else:
+                reason = "not_draft"
+        elif r.get("status"):
+            status[what] = r["status"]
+        elif r.get("amount_paid") is not None and r["amount_paid"] > 0:
+            status[what] = "paid" if r["amount_paid"] >= 100 else "partial"
+        out[r["seq"]] = reason
+    return out
+
+
+def test_verdicts_equal_those_of_one_request_after_the_other(spark):
+    rng = random.Random(3)
+    invoices = [_invoice(i, rng.choice(["draft", "sent", None])) for i in range(1, 5)]
+    orders = [_order(i, rng.choice(["draft", "sent"]), rng.choice([1, 1, 9])) for i in range(21, 29)]
+    bills = [_bill(i, "draft", rng.choice([None, 21, 22, 23])) for i in range(10, 16)]
+    requests = [_request(seq, rng.choice([*KINDS, "bill_delete", "po_bill", "odd", None]), rng.choice([*range(1, 30), 1, 1, None]),
+                         status=rng.choice(["draft", "sent", "", None, None, "Draft"]), amount_paid=rng.choice([None, None, d(0), d(5), d(100)]))
+                for seq in range(1, 900)]
+    # A kind is never null in a log, but must not break the job.
+    want = _one_by_one(requests, invoices, bills, orders)
+    assert {"already_billed", "not_found", "bad_status", "not_draft", "unknown_kind", None} == set(want.values())
+    assert _reasons(spark, [*requests, *requests[:50]], invoices, bills, orders) == want
+
+
+def test_outputs_hold_only_what_was_accepted(spark, tmp_path):
+    """A data set made up for the test: a bill is deleted, its order billed again, and a receipt adds stock."""
+    tables = {
+        "accounts": accounts(spark), "invoices": table(spark, "invoices", [_invoice(1, "draft"), _invoice(2, "draft")]),
+        "bills": table(spark, "bills", [_bill(10, "draft", po_id=20)]), "purchase_orders": table(spark, "purchase_orders", [_order(20, "sent")]),
+        "suppliers": table(spark, "suppliers", [{"supplier_id": 1, "name": "Mill", "is_active": True, "created_at": ts(2025, 1, 1)}]),
+        "stock_items": table(spark, "stock_items", [{"item_id": 1, "name": "flour", "unit": "kg", "quantity_on_hand": d(5),
+                                                     "updated_at": ts(2025, 1, 1)}]),
+        "doc_requests": table(spark, "doc_requests", [
+            _request(1, "invoice_update", 1, amount_paid=d(40)), _request(2, "invoice_delete", 1), _request(3, "invoice_delete", 2),
+            _request(4, "invoice_update", 2, amount_paid=d(9)), _request(5, "bill_delete", 10), _request(6, "po_bill", 20),
+            _request(7, "po_receipt", 20)])}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    paths = D.run_process_doc_requests(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    out = {name: spark.read.parquet(path) for name, path in paths.items()}
+    assert [(r.invoice_id, r.status, r.amount_paid) for r in out["invoices"].collect()] == [(1, "partial", d(40))]
+    assert [(r.bill_id, r.po_id, r.total_amount) for r in out["bills"].collect()] == [(11, 20, d("7.5"))]
+    assert sorted((r.source_type, r.source_id, r.debit) for r in out["journal_lines_added"].where("debit > 0").collect()) == [
+        ("bill", 11, d("7.5")), ("invoice_payment", 1, d(40))]
+    assert out["stock_items"].first().quantity_on_hand == 8
+    assert out["purchase_orders"].first().status == "received"
+    assert {r.seq: r.reason for r in out["rejects"].collect()} == {2: "not_draft", 4: "not_found"}
+
+
+def test_stored_requests(spark, small_dir, scratch):
     v = D.process_doc_requests(spark, small_dir)
-    assert v.count() == t.doc_requests.select("seq").distinct().count()
-    acc, _ = B.split_updates(t.doc_requests, t.invoices, B.INVOICE)
-    got = v.filter((F.col("kind") == "invoice_update") & F.col("accepted")).count()
-    assert got == acc.count()
+    assert v.count() == spark.read.parquet(f"{small_dir}/doc_requests.parquet").select("seq").distinct().count()
     paths = D.run_process_doc_requests(spark, small_dir, os.path.join(scratch, "out"))
     deleted = v.filter((F.col("kind") == "invoice_delete") & F.col("accepted")).count()
     invoices = spark.read.parquet(paths["invoices"])
-    assert invoices.count() == t.invoices.count() - deleted
-    lines = spark.read.parquet(paths["journal_lines_added"])
-    per_entry = lines.groupBy("source_type", "source_id", "seq").agg(
+    assert invoices.count() == spark.read.parquet(f"{small_dir}/invoices.parquet").count() - deleted
+    per_entry = spark.read.parquet(paths["journal_lines_added"]).groupBy("source_type", "source_id", "seq").agg(
         F.sum("debit").alias("dr"), F.sum("credit").alias("cr")).collect()
     assert all(r.dr == r.cr for r in per_entry)
