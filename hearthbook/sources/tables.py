@@ -78,8 +78,50 @@ SCHEMAS: dict[str, StructType] = {
                    ("created_at", TS), ("updated_at", TS)),
 }
 
+#: What reports, checks and snapshots of a whole data set cover.
 TABLE_NAMES = tuple(SCHEMAS)
 
+NEW_LINE = _s(("inventory_item_id", L), ("description", S), ("quantity", QTY), ("unit_price", PRICE))
+SCHEMAS |= {
+    "users": _s(("user_id", L), ("full_name", S), ("email", S), ("role_name", S), ("is_active", B),
+                ("created_at", TS)),
+    "staff": _s(("staff_id", L), ("full_name", S), ("position", S), ("department", S), ("phone", S),
+                ("email", S), ("hire_date", D), ("employment_type", S), ("salary", MONEY),
+                ("hourly_rate", MONEY), ("is_active", B), ("notes", S), ("updated_at", TS),
+                ("attendance", ArrayType(_s(
+                    ("attendance_id", L), ("date", D), ("clock_in", TS), ("clock_out", TS), ("status", S),
+                    ("notes", S)), True)),
+                ("shifts", ArrayType(_s(
+                    ("shift_id", L), ("shift_date", D), ("start_time", TS), ("end_time", TS), ("title", S),
+                    ("notes", S)), True)),
+                ("payroll", ArrayType(_s(
+                    ("payroll_id", L), ("period_start", D), ("period_end", D), ("basic_salary", MONEY),
+                    ("allowances", MONEY), ("deductions", MONEY), ("notes", S), ("status", S),
+                    ("paid_at", TS)), True)),
+                ("leave_records", ArrayType(_s(
+                    ("leave_id", L), ("leave_type", S), ("start_date", D), ("end_date", D), ("days", QTY),
+                    ("reason", S), ("status", S), ("created_at", TS)), True)),
+                ("documents", ArrayType(_s(
+                    ("document_id", L), ("title", S), ("document_type", S), ("file_url", S), ("notes", S),
+                    ("uploaded_at", TS)), True))),
+    "new_documents": _s(("seq", L), ("at", TS), ("created_by", L), ("kind", S), ("customer_id", L),
+                        ("supplier_id", L), ("sale_id", L), ("po_id", L), ("supplier_ref", S),
+                        ("category", S), ("payee", S), ("payment_method", S), ("doc_date", D),
+                        ("due_date", D), ("amount", MONEY), ("discount_amount", MONEY),
+                        ("tax_rate", RATE), ("reference", S), ("notes", S), ("terms", S), ("status", S),
+                        ("items", ArrayType(NEW_LINE, True))),
+    "master_requests": _s(("seq", L), ("at", TS), ("created_by", L), ("kind", S), ("action", S),
+                          ("customer_id", L), ("supplier_id", L), ("product_id", L), ("item_id", L),
+                          ("staff_id", L), ("expense_id", L), ("name", S), ("contact_name", S),
+                          ("email", S), ("phone", S), ("address", S), ("notes", S), ("payment_terms", S),
+                          ("category", S), ("category_id", L), ("unit", S), ("price", PRICE),
+                          ("cost", PRICE), ("barcode", S), ("quantity_on_hand", QTY),
+                          ("reorder_threshold", QTY), ("position", S), ("salary", MONEY),
+                          ("is_active", B), ("user_id", L), ("role_name", S), ("leave_id", L),
+                          ("leave_type", S), ("start_date", D), ("end_date", D), ("days", QTY),
+                          ("reason", S), ("status", S)),
+}
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not have its declared schema."""
