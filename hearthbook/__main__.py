@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from hearthbook.operators import billing as B
-from hearthbook.plans import billing, catalog, data_sets, documents, expenses, purchasing, sales
+from hearthbook.plans import billing, catalog, creation, data_sets, documents, expenses, people, purchasing, sales
 from hearthbook.session import get_session
 
 REPORTS = {
@@ -37,6 +37,9 @@ REPORTS = {
                       "closing_stock", "stock_history"]),
         (data_sets, ["load_tables", "seed_accounts"]),
         (documents, ["process_doc_requests"]),
+        (creation, ["create_invoices", "create_bills", "create_expenses", "create_purchase_orders"]),
+        (people, ["list_users", "user_permissions", "audit_access", "process_user_requests", "process_leave_requests",
+                  "search_staff", "recent_attendance", "recent_shifts", "net_pay", "staff_history", "timesheets"]),
     ]
     for name in names
 }
@@ -49,6 +52,8 @@ JOBS = {
     "receive_purchase_orders": purchasing.run_receive_purchase_orders,
     "adjust_stock": purchasing.run_adjust_stock,
     "process_doc_requests": documents.run_process_doc_requests,
+    "create_documents": creation.run_create_documents,
+    "people_requests": people.run_people_requests,
     "export_snapshot": lambda s, d, o: data_sets.export_snapshot(s, d, o),
 }
 

@@ -10,21 +10,14 @@ repeat.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from hearthbook.functions.joins import bounded_broadcast
 
-# Default roles with their descriptions, in seeding order.
-DEFAULT_ROLES = [
-    ("CEO", "Full system access"),
-    ("Shareholder", "Financial reports and analytics"),
-    ("Admin", "System administration"),
-    ("Manager", "Operations management"),
-    ("Baker", "Production and inventory"),
-    ("Cashier", "Point of sale and customers"),
-]
+# Default roles, in seeding order.
+DEFAULT_ROLES = ["CEO", "Shareholder", "Admin", "Manager", "Baker", "Cashier"]
 
 # Default permissions, in seeding order.
 DEFAULT_PERMISSIONS = [
@@ -49,7 +42,7 @@ DEFAULT_GRANTS = {
 # Roles allowed every administration action, compared in lower case.
 ADMIN_ROLES = ["ceo", "admin"]
 
-ROLES_SCHEMA = "role_id long, role_name string, description string"
+ROLES_SCHEMA = "role_id long, role_name string"
 PERMISSIONS_SCHEMA = "permission_id long, permission_name string"
 GRANTS_SCHEMA = "role_id long, permission_id long"
 USERS_SCHEMA = ("user_id long, full_name string, email string, role_id long, is_active boolean, "
@@ -77,8 +70,7 @@ def seed_access(roles: DataFrame, permissions: DataFrame, role_permissions: Data
     """Roles, permissions and grants with every missing default added."""
     spark = roles.sparkSession
     want_roles = spark.createDataFrame(
-        [(i, n, d) for i, (n, d) in enumerate(DEFAULT_ROLES)],
-        "pos int, role_name string, description string")
+        [(i, n) for i, n in enumerate(DEFAULT_ROLES)], "pos int, role_name string")
     want_perms = spark.createDataFrame(
         [(i, n) for i, n in enumerate(DEFAULT_PERMISSIONS)], "pos int, permission_name string")
     r = insert_missing(roles, want_roles, "role_name", "role_id", "pos")
@@ -89,6 +81,11 @@ def seed_access(roles: DataFrame, permissions: DataFrame, role_permissions: Data
     return r, p, merge_grants(r, p, role_permissions, grants)
 
 
+def default_access(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The default roles, permissions and grants."""
+    return seed_access(*(spark.createDataFrame([], s) for s in (ROLES_SCHEMA, PERMISSIONS_SCHEMA, GRANTS_SCHEMA)))
+
+
 def merge_grants(roles: DataFrame, permissions: DataFrame, role_permissions: DataFrame,
                  grants: DataFrame) -> DataFrame:
     """Existing grants plus the (role, permission) pairs named in ``grants``.

@@ -39,7 +39,7 @@ def _users(spark):
 
 def test_user_permissions_and_listing(spark):
     r, p, g = A.seed_access(*_empty(spark))
-    r = r.unionByName(spark.createDataFrame([(7, "Intern", "no grants")], A.ROLES_SCHEMA))
+    r = r.unionByName(spark.createDataFrame([(7, "Intern")], A.ROLES_SCHEMA))
     got = {x.user_id: (x.role_name, x.permissions)
            for x in A.user_permissions(_users(spark), r, p, g).collect()}
     assert got[2] == ("Cashier", ["process_sales"])

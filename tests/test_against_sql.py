@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connect
-from hearthbook.plans import billing, catalog, creation, data_sets, expenses, purchasing, sales
+from hearthbook.plans import billing, catalog, creation, data_sets, expenses, people, purchasing, sales
 
 CASES = [
     (sales, ["validate_sale_requests", "price_sales", "assign_sale_ids", "sale_cogs",
@@ -28,6 +28,8 @@ CASES = [
                   "purchase_order_details", "bill_purchase_orders", "closing_stock",
                   "stock_history"]),
     (creation, ["create_invoices", "create_bills", "create_expenses", "create_purchase_orders"]),
+    (people, ["list_users", "user_permissions", "audit_access", "search_staff", "recent_attendance", "recent_shifts", "net_pay",
+              "timesheets"]),
     (data_sets, ["load_tables", "seed_accounts"]),
 ]
 
