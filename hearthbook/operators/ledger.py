@@ -204,6 +204,35 @@ def post_entries(entries: DataFrame, accounts: DataFrame):
     return headers, lines, rejects
 
 
+# ---------------------------------------------------------------- balances
+
+
+def monthly_totals(lines: DataFrame) -> DataFrame:
+    """Debits and credits of each account in each month of ``entry_date``."""
+    total = [F.sum(c).cast("decimal(28,2)").alias(c) for c in ("debit", "credit")]
+    return lines.groupBy("account_id", F.trunc("entry_date", "month").alias("month")).agg(*total)
+
+
+def trial_balance(totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every account in every month that has a line, with balances that run on from month to month.
+
+    ``totals`` are monthly totals, several of an account and month add up.  Balances are
+    debits less credits for every type of account.
+    """
+    # One array of months, as many as the calendar has, goes to each account.
+    months = totals.agg(F.collect_set("month").alias("months"))
+    every = accounts.select("account_id", "account_type", "name").withColumn("month", F.explode(F.lit(months.first()[0]).cast("array<date>")))
+    zero = F.lit(0).cast("decimal(28,2)")
+    sums = totals.groupBy("account_id", "month").agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
+    found = every.join(sums, ["account_id", "month"], "left").withColumns(
+        {c: F.coalesce(c, zero).cast("decimal(28,2)") for c in ("debit", "credit")})
+    until = Window.partitionBy("account_id").orderBy("month")
+    closing = F.sum(F.col("debit") - F.col("credit")).over(until).cast("decimal(28,2)")
+    return found.withColumn("closing", closing).select(
+        "account_id", "month", "account_type", "name",
+        (F.col("closing") - F.col("debit") + F.col("credit")).cast("decimal(28,2)").alias("opening"), "debit", "credit", "closing")
+
+
 # ---------------------------------------------------------------- journal maintenance
 
 

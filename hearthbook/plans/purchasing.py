@@ -142,6 +142,12 @@ def closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.closing_stock(t.stock_items, t.stock_moves, _restocks(t), bounds=_event_bounds(t))
 
 
+def restock_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to reorder, and from whom it came last."""
+    t = Tables(spark, data_dir)
+    return P.restock_list(t.stock_items, closing_stock(spark, data_dir), t.purchase_orders, t.suppliers)
+
+
 def stock_history(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The latest movements of every item."""
     t = Tables(spark, data_dir)
@@ -396,3 +402,19 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY created_at DESC
                                    po_item_id DESC NULLS LAST) AS rank FROM moves)
 WHERE rank <= 50
 """
+
+RESTOCK_LIST_SQL = f"""
+WITH ordered AS (
+  SELECT po_id, supplier_id, created_at, UNNEST(lines) AS line, UNNEST(range(len(lines))) AS place
+  FROM purchase_orders WHERE status IS DISTINCT FROM 'cancelled'
+), latest AS (
+  SELECT line.inventory_item_id AS item_id, po_id, supplier_id, line.unit_cost AS last_cost FROM ordered
+  QUALIFY row_number() OVER (PARTITION BY line.inventory_item_id ORDER BY created_at DESC, po_id DESC, place) = 1
+)
+SELECT i.item_id, i.name, CAST(c.closing AS DECIMAL(24,3)) AS closing, i.reorder_threshold,
+       CAST(i.reorder_threshold - c.closing AS DECIMAL(24,3)) AS shortage, l.po_id AS last_po_id, l.supplier_id,
+       s.name AS supplier_name, l.last_cost
+FROM stock_items i JOIN ({CLOSING_STOCK_SQL}) c USING (item_id) LEFT JOIN latest l USING (item_id)
+LEFT JOIN suppliers s ON s.supplier_id = l.supplier_id
+WHERE c.closing <= i.reorder_threshold
+"""

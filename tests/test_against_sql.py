@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connect
-from hearthbook.plans import billing, catalog, creation, data_sets, expenses, people, purchasing, sales
+from hearthbook.plans import billing, catalog, creation, data_sets, expenses, ledger, people, purchasing, sales
 
 CASES = [
     (sales, ["validate_sale_requests", "price_sales", "assign_sale_ids", "sale_cogs",
@@ -26,7 +26,8 @@ CASES = [
                   "validate_doc_requests", "set_po_status", "delete_drafts",
                   "receive_purchase_orders", "validate_stock_moves", "adjust_stock",
                   "purchase_order_details", "bill_purchase_orders", "closing_stock",
-                  "stock_history"]),
+                  "stock_history", "restock_list"]),
+    (ledger, ["trial_balance"]),
     (creation, ["create_invoices", "create_bills", "create_expenses", "create_purchase_orders"]),
     (people, ["list_users", "user_permissions", "audit_access", "search_staff", "recent_attendance", "recent_shifts", "net_pay",
               "timesheets"]),
