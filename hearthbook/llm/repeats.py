@@ -1,30 +1,32 @@
-"""Remove passages that documents share or repeat, by digests of overlapping windows.
+"""Remove passages that documents share or repeat, by content-defined chunks.
 
-Every window of whole words that is as long as the shortest passage has an anchor, the
-piece in it with the least hash, so equal windows have equal anchors wherever they stand.
-Anchors are few; only around those that occur more than once are all windows compared.
+A rolling hash over the last few bytes decides where a text is cut, so a passage is
+cut alike wherever it stands, and an insertion moves no cut behind it.  Chunks with
+equal digests are repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import pick, saved, text_blocks, text_bytes
 
-#: An anchor has so large a share of a window's bytes.
-ANCHOR_SHARE = 3 / 8
+#: Bytes that the rolling hash looks at, a power of two.
+HASH_BYTES = 8
+#: One in so many places between words is a cut: about 32 bytes of text to a chunk.
+WORDS_PER_CUT = 5
+#: Text that is cut at once; a task needs some 60 times as much memory.
+BLOCK_BYTES = 1 << 19
 
+_GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 _LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-_MIX = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
-_BASE = 0x9E3779B97F4A7C15
 
-_CUTS = "array<struct<start:int,length:int>>"
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -32,11 +34,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id"
                    text_col: str = "text") -> DataFrame:
     """The documents with each repeated passage left in one place, and ``removed``.
 
-    Passages are whole words with what stands between them, ``min_bytes`` or more in all;
-    the end of a text counts as a space.  A passage stays in the document of the smallest
-    id that has it, at its first place there, and is cut out everywhere else; ``removed``
-    has the spans in the old text, in code points.  Shorter passages stay.  A document
-    whose whole text stands elsewhere keeps its row with an empty text.
+    A chunk stays in the document of the smallest id that has it, at its first place
+    there.  Elsewhere, runs of such chunks of ``min_bytes`` or more are cut out of the text;
+    ``removed`` has their spans in the old text, in code points.  Shorter runs stay.  The
+    words before the first cut in a passage and after its last one belong to chunks with
+    other text, so they stay too; of passages of 40 words, some 95 % are found, and of
+    51 words more than 99 %.  A document whose whole text stands elsewhere keeps its row
+    with an empty text.
 
     All columns are kept, but a column named ``removed`` is replaced.  Rows without id or
     text, and texts without words, come back as they are.  Rows that share id and text
@@ -46,46 +50,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id"
     rows = pick(docs, **{c: c for c in rest})
     plain = pick(docs, doc_id=id_col, text=text_col).where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    plain = plain.withColumn("version", F.xxhash64("doc_id", "text"))
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
-            found = windows(*text_bytes(batch.column("text")), min_bytes)
-            _, one = np.unique(found.place, return_index=True)
-            yield pa.RecordBatch.from_arrays([batch.column("version").take(pa.array(found.row[one])),
-                                              pa.array(found.anchor[one].view(np.int64))], ["version", "anchor"])
-
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
-            raw, ends = text_bytes(batch.column("text"))
-            found = windows(raw, ends, min_bytes)
-            lists = batch.column("anchors")
-            wanted = np.unique(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-            at = np.flatnonzero(np.isin(found.anchor, wanted))
-            row = found.row[at]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)),
-                 pa.array(found.digest[at].view(np.int64)), pa.array((found.start[at] - ends[row]).astype(np.int32)),
-                 pa.array(found.length[at].astype(np.int32)),
-                 pa.array(_again(row, found.digest[at], found.start[at], found.length[at]))],
-                ["doc_id", "version", "digest", "start", "length", "again"])
-
-    pieces = saved(plain.mapInArrow(anchors, "version long, anchor long"), "anchors")
-    common = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    near = pieces.join(common, "anchor").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
-    places = saved(plain.join(near, "version").mapInArrow(
-        around, "doc_id long, version long, digest long, start int, length int, again boolean"), "windows")
+    pieces = plain.withColumn("version", F.xxhash64("text")).mapInArrow(
+        _chunks, "doc_id long, version long, digest long, place long, again boolean")
     document = F.struct("doc_id", "version")
-    once = places.where("not again")
-    shared = (once.groupBy("digest").agg(F.min(document).alias("first"), F.max(document).alias("last"))
-              .where("first < last").drop("last"))
-    late = once.join(shared, "digest").where(document > F.col("first")).select("doc_id", "version", "start", "length")
-    cuts = (late.union(places.where("again").select(late.columns)).groupBy("doc_id", "version")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_cuts"))
+    # All pieces of a digest but those of its first document are repeats, and so are later ones within a document.
+    shared = saved(pieces.groupBy("digest").agg(F.min(document).alias("first"), F.count("*").alias("places"))
+                   .where("places > 1").drop("places"), "shared-chunks")
+    cuts = (pieces.join(shared, "digest").where((document > F.col("first")) | F.col("again"))
+            .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("place")).alias("_cuts"))
             .withColumnsRenamed({"doc_id": "_id", "version": "_version"}))
-    own = f"cast(`{id_col}` as long)"
-    hit = rows.join(cuts, F.expr(f"{own} = _id and xxhash64({own}, cast(`{text_col}` as string)) = _version"), "left")
-    hit = hit.drop("_id", "_version")
+    same = F.expr(f"cast(`{id_col}` as long) = _id and xxhash64(cast(`{text_col}` as string)) = _version")
+    hit = rows.join(cuts, same, "left").drop("_id", "_version")
     schema = rows.withColumn("removed", F.lit(None).cast(_SPANS)).schema
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id"
                 texts = texts.to_pylist()
                 for row in found.tolist():
                     if texts[row] is not None:
-                        texts[row], spans[row] = _without(texts[row], batch.column("_cuts")[row].as_py())
+                        texts[row], spans[row] = _without(texts[row], batch.column("_cuts")[row].values.to_numpy(), min_bytes)
                 texts = pa.array(texts, pa.string())
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
@@ -105,97 +80,53 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id"
     return hit.mapInArrow(per_batch, schema)
 
 
-class Windows(NamedTuple):
-    row: np.ndarray
-    start: np.ndarray  # in the bytes of all texts
-    length: np.ndarray
-    digest: np.ndarray
-    anchor: np.ndarray  # digest of the anchor
-    place: np.ndarray  # number of the word that the anchor starts with
-
-
-def windows(raw: np.ndarray, rows: np.ndarray, min_bytes: int) -> Windows:
-    """The shortest runs of words of ``min_bytes`` or more: one at least from each word and up to each word.
-
-    ``rows`` has the texts' own offsets in ``raw``.
-    """
-    first = np.zeros(len(raw) + 1, bool)
-    # After what ends a word, or before a character of three bytes or more: those scripts use few spaces.
-    first[1:-1] = ~_LETTER[raw[:-1]] & (raw[1:] != 32) | (raw[1:] >= 0xE0)
-    first[rows] = True
-    first[len(raw)] = False
-    start = np.flatnonzero(first)
-    stop = np.r_[start, len(raw)][1:]
-    row = np.searchsorted(rows, start, "right") - 1
-    # A text that ends in a word goes on with a space, as the word does elsewhere.
-    bare = (stop == rows[row + 1]) & (raw[stop - 1] > 32)
-    power = np.full(len(raw) + 2, _BASE, np.uint64)
-    power[0] = 1
-    power = np.cumprod(power)
-    back = np.full(len(raw) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
-    back[0] = 1
-    total = np.r_[np.uint64(0), np.cumsum(_MIX[raw] * np.cumprod(back)[:-1])]
-
-    def last_word(size: int) -> np.ndarray:
-        return np.searchsorted(stop + bare, start + size)
-
-    def digests(word: np.ndarray, last: np.ndarray) -> np.ndarray:
-        size = stop[last] - start[word]
-        found = (total[stop[last]] - total[start[word]]) * power[start[word]] + bare[last] * _MIX[32] * power[size]
-        for _ in range(2):  # all bits count, also for the order
-            found = (found ^ found >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        return found ^ found >> np.uint64(32)
-
-    last, inner = last_word(min_bytes), last_word(max(1, int(min_bytes * ANCHOR_SHARE)))
-    beyond = np.searchsorted(start, rows[row + 1])
-    word = np.flatnonzero(last < beyond)
-    hashes = digests(np.arange(len(start)), np.minimum(inner, len(start) - 1))
-    place = _least(hashes, word, np.searchsorted(inner, last[word], "right"))
-    # Words that no such run ends with end a longer one, so that passages are found up to their last word.
-    ends = np.maximum(np.minimum(np.r_[last, len(start)][1:], beyond) - last, 1)[word]
-    more = np.arange(ends.sum()) - np.repeat(np.cumsum(ends) - ends, ends)
-    word, place = np.repeat(word, ends), np.repeat(place, ends)
-    last = last[word] + more
-    return Windows(row[word], start[word], stop[last] - start[word], digests(word, last), hashes[place], place)
-
-
-def _again(row: np.ndarray, digest: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Whether the same text has the window before, and not overlapping with it."""
-    order = np.lexsort((row, digest))  # keeps the order of the places
-    new = np.r_[True, (np.diff(row[order]) != 0) | (np.diff(digest[order]) != 0)][:len(order)]
-    first = start[order[new]][np.cumsum(new) - 1]
-    out = np.zeros(len(order), bool)
-    out[order] = start[order] >= first + length[order]
-    return out
-
-
-def _least(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Where the least value of each range is, the first one if there are several."""
-    found = np.zeros(len(begin), np.int64)
-    level = np.frexp(end - begin)[1] - 1
-    best = np.arange(len(values))  # of the 2 ** n values from each place on
-    for n in range(int(level.max(initial=-1)) + 1):
-        at = np.flatnonzero(level == n)
-        a, b = best[begin[at]], best[end[at] - (1 << n)]
-        found[at] = np.where(values[a] <= values[b], a, b)
-        a, b = best[:-(1 << n)], best[1 << n:]
-        best = np.where(values[a] <= values[b], a, b)
-    return found
-
-
-def _without(text: str, cuts: list[dict]) -> tuple[str, list[dict]]:
-    """The text without the cuts, which may overlap, and their spans in it."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's digest and place (start and length in one number), and whether the text has it before."""
+    for batch in text_blocks(batches, block_bytes=BLOCK_BYTES):
+        raw, rows = text_bytes(batch.column("text"))
+        start = cut_points(raw, rows)
+        length = np.diff(np.r_[start, len(raw)])
+        view, digest = memoryview(raw), xxhash.xxh3_64_intdigest
+        digests = np.fromiter((digest(view[s:s + n]) for s, n in zip(start.tolist(), length.tolist())),
+                              np.uint64, len(start))
+        row = np.searchsorted(rows, start, "right") - 1
+        order = np.lexsort((digests, row))  # keeps the order of the places
+        again = np.zeros(len(order), bool)
+        again[order[1:]] = (np.diff(row[order]) == 0) & (np.diff(digests[order]) == 0)
+        at = pa.array(row)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(at), batch.column("version").take(at), pa.array(digests.view(np.int64)),
+             pa.array((start - rows[row] << 32) + length), pa.array(again)],
+            ["doc_id", "version", "digest", "place", "again"])
+
+
+def cut_points(raw: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where the chunks of all texts start; ``rows`` has the texts' own offsets in ``raw``."""
+    gear = _GEAR[raw]
+    width = 1
+    while width < HASH_BYTES:  # gear[i] covers the bytes up to i; twice as many after each turn
+        gear[width:] += gear[:-width] << np.uint32(width)
+        width *= 2
+    # Between words, or before a character of three bytes or more: those scripts use few spaces.
+    between = ~_LETTER[raw[:-1]] & (raw[1:] != 32) | (raw[1:] >= 0xE0)
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[1:-1] = between & (gear[:-1] < (1 << 32) // WORDS_PER_CUT)
+    for skip in range(1, HASH_BYTES):  # the hash must not depend on the text before
+        cut[np.minimum(rows[:-1] + skip, len(raw))] = False
+    cut[rows] = True
+    cut[len(raw)] = False
+    return np.flatnonzero(cut)
+
+
+def _without(text: str, places: np.ndarray, min_bytes: int) -> tuple[str, list[dict]]:
+    """The text without runs of adjacent chunks, and their spans in it."""
     raw, kept, spans, done, chars = text.encode(), [], [], 0, 0
-    runs: list[list[int]] = []
-    for cut in cuts:
-        end = cut["start"] + cut["length"]
-        if runs and cut["start"] <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([cut["start"], end])
-    for begin, end in runs:
-        before, gone = raw[done:begin].decode(), raw[begin:end].decode()
-        kept.append(before)
-        spans.append({"start": chars + len(before), "end": chars + len(before) + len(gone)})
-        done, chars = end, spans[-1]["end"]
+    start, end = places >> 32, (places >> 32) + (places & 0xFFFFFFFF)
+    first = np.flatnonzero(np.r_[True, start[1:] != end[:-1]])
+    for begin, end in zip(start[first].tolist(), end[np.r_[first[1:], len(end)] - 1].tolist()):
+        if end - begin >= min_bytes:
+            before, gone = raw[done:begin].decode(), raw[begin:end].decode()
+            kept.append(before)
+            spans.append({"start": chars + len(before), "end": chars + len(before) + len(gone)})
+            done, chars = end, spans[-1]["end"]
     return "".join(kept) + raw[done:].decode(), spans

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from hearthbook.llm.repeats import remove_repeats, windows
+from hearthbook.llm.repeats import cut_points, remove_repeats
 
 RNG = random.Random(1)
 
@@ -14,24 +14,26 @@ def words(n):
     return " ".join("".join(RNG.choices("abcdefghiéß漢", k=RNG.randint(1, 9))) for _ in range(n))
 
 
-def test_windows_follow_content():
+def test_cuts_follow_content():
     passage, found = words(400), []
     for before in ("", "x ", "some other words "):
         raw = np.frombuffer((before + passage).encode(), np.uint8)
-        w = windows(raw, np.array([0, len(raw)]), 128)
-        assert all(raw[s] & 0xC0 != 0x80 for s in w.start) and w.length.min() >= 127
-        found.append({(len(raw) - s, n, d, a) for s, n, d, a in zip(w.start, w.length, w.digest, w.anchor)})
-    assert len(found[0]) > 300
-    assert found[0] < found[1] and found[0] < found[2]
+        cuts = cut_points(raw, np.array([0, len(raw)]))
+        assert all(raw[s] & 0xC0 != 0x80 for s in cuts)
+        found.append({len(raw) - s for s in cuts} - {len(raw)})
+    assert len(found[0]) > 40 and found[0] == {s for s in found[1] if s < len(passage.encode()) - 7}
+    assert len(found[0] ^ found[2]) <= 3
 
 
-def test_every_short_passage_is_cut_from_end_to_end(spark):
-    passages = [words(51) for _ in range(1500)]
-    rows = [(i, f"{words(9)} before{i} {passages[i % 1500]} after{i} {words(9)}") for i in range(3000)]
-    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    texts = {r.doc_id: r.text for r in got}
-    assert all(texts[i] == rows[i][1] for i in range(1500))
-    assert all(texts[i] == rows[i][1].replace(passages[i - 1500] + " ", "") for i in range(1500, 3000))
+def test_shared_passages_are_found(spark):
+    """Against a search for the whole passage: 51 words in more than 99 of 100 cases, 40 in more than 90."""
+    for size, recall in ((51, 0.99), (40, 0.9)):
+        passages = [" ".join("".join(RNG.choices("abcdefghijklm", k=RNG.randint(2, 9))) for _ in range(size)) for _ in range(1500)]
+        rows = [(i, f"{words(9)} before{i} {passages[i % 1500]} after{i} {words(9)}") for i in range(3000)]
+        got = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert all(got[i] == rows[i][1] for i in range(1500))
+        assert sum(passages[i - 1500] not in got[i] for i in range(1500, 3000)) > 1500 * recall
+        assert all(f"before{i} " in got[i] and f" after{i} " in got[i] for i in range(1500, 3000))
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +62,9 @@ def test_other_text_stays(made):
     before = {r[0]: r[1] for r in rows}
     assert len(got) == len(rows)
     for r in got:
-        if r.doc_id == 104:  # one of three
-            assert r.text == before[104][:len(before[104]) // 3]
+        if r.doc_id == 104:  # three times the same words, of which one stays and the chunks at both ends
+            assert r.text.startswith(before[104][:len(before[104]) // 3])
+            assert sum(x.end - x.start for x in r.removed) > len(before[104]) // 3
         elif r.doc_id is None or r.doc_id >= 60 and r.doc_id != 100:
             assert (r.text, r.removed) == (before[r.doc_id], [])
         else:
@@ -75,8 +78,12 @@ def test_other_text_stays(made):
 def test_rows_of_one_id_with_different_texts(spark):
     first, second = words(60), words(60)
     rows = [(1, f"one {first}"), (2, f"two {first}"), (2, "é" * 30 + words(90)), (3, f"three {second}"), (3, f"four {second}")]
-    got = {r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got in ({rows[0][1], "two ", rows[2][1], "three ", rows[4][1]}, {rows[0][1], "two ", rows[2][1], rows[3][1], "four "})
+    got = [r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert {rows[0][1], rows[2][1]} < set(got)
+    for passage in (first, second):
+        middle = " ".join(passage.split()[25:35])
+        assert sum(middle in text for text in got) == 1
+    assert all(any(text.startswith(word) for text in got) for word in ("two ", "three ", "four "))
 
 
 def test_empty_table(spark):
