@@ -20,7 +20,7 @@ from .common import documents, saved, text_blocks, whole_groups
 #: Pieces that are packed together; each such group wastes half a sequence at most or so.
 GROUP_PIECES = 8192
 #: Entries that a worker keeps of each word cache before it starts anew.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 300_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: int = 1,
@@ -47,6 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(),
                                                              pa.int64(), pa.binary()))],
                 ["doc_id", "piece", "start", "length", "tokens"])
+        encode.forget()
 
     return documents(docs, id_col, text_col).mapInArrow(
         per_batch, "doc_id long, piece int, start long, length long, tokens binary")
@@ -86,11 +87,15 @@ class _Encoder:
         # Python takes the last four for white space, the tokenizer doesn't.
         if not self.by_word or any(s in text for s in (*self.special, "\x1c", "\x1d", "\x1e", "\x1f")):
             return _packed(self.whole.encode(text, add_special_tokens=False).ids)
-        for cache in (self.runs, self.words):
-            if len(cache) > CACHE_WORDS:
-                cache.clear()
+        if max(len(self.runs), len(self.words)) > CACHE_WORDS:
+            self.forget()
         return b"".join(map(self.runs.__getitem__, text.split()))
 
+    def forget(self) -> None:
+        """Free the memory of both caches: workers outlive their tasks."""
+        self.runs.clear()
+        self.words.clear()
+
 
 class _Runs(dict):
     """Ids of runs without white space, found when first asked for."""
