@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from hearthbook.operators import billing as B
-from hearthbook.plans import billing, catalog, creation, data_sets, documents, expenses, people, purchasing, sales
+from hearthbook.plans import billing, catalog, creation, data_sets, documents, expenses, ledger, master_data, people, purchasing, sales
 from hearthbook.session import get_session
 
 REPORTS = {
@@ -34,9 +34,11 @@ REPORTS = {
                    "list_stock_items"]),
         (purchasing, ["list_purchase_orders", "purchase_order_details",
                       "unbilled_purchase_orders", "validate_doc_requests", "adjust_stock",
-                      "closing_stock", "stock_history"]),
+                      "closing_stock", "stock_history", "restock_list"]),
         (data_sets, ["load_tables", "seed_accounts"]),
         (documents, ["process_doc_requests"]),
+        (ledger, ["trial_balance"]),
+        (master_data, ["process_master_requests"]),
         (creation, ["create_invoices", "create_bills", "create_expenses", "create_purchase_orders"]),
         (people, ["list_users", "user_permissions", "audit_access", "process_user_requests", "process_leave_requests",
                   "search_staff", "recent_attendance", "recent_shifts", "net_pay", "staff_history", "timesheets"]),
@@ -53,6 +55,7 @@ JOBS = {
     "adjust_stock": purchasing.run_adjust_stock,
     "process_doc_requests": documents.run_process_doc_requests,
     "create_documents": creation.run_create_documents,
+    "master_requests": master_data.run_master_requests,
     "people_requests": people.run_people_requests,
     "export_snapshot": lambda s, d, o: data_sets.export_snapshot(s, d, o),
 }

@@ -53,6 +53,7 @@ KINDS = {
     "staff": Kind("staff", "staff_id", {
         "full_name": ("name", None), "position": ("position", None), "phone": ("phone", None), "email": ("email", None),
         "salary": ("salary", None), "notes": ("notes", None), "is_active": ("is_active", None)}, actions=("patch",)),
+    "expense": Kind("expenses", "expense_id", {}, needed=(), actions=("delete",)),
 }
 
 

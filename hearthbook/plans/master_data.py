@@ -11,6 +11,9 @@ from hearthbook.functions.written import written
 from hearthbook.operators.master_data import KINDS, apply, judge
 from hearthbook.sources.tables import PRICE, QTY, Tables
 
+#: Kinds that are master data; of expenses, only deletes come in the same log.
+MASTER = {name: kind for name, kind in KINDS.items() if name != "expense"}
+
 
 def _common(table: DataFrame, name: str) -> DataFrame:
     """Records of any kind in the same columns; what a kind lacks is null."""
@@ -37,13 +40,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def process_master_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer, supplier, product, stock item and member of staff once all requests are applied."""
     t = Tables(spark, data_dir)
-    return _union([_common(apply(t[kind.table], _judged(t, name), name), name) for name, kind in KINDS.items()])
+    return _union([_common(apply(t[kind.table], _judged(t, name), name), name) for name, kind in MASTER.items()])
 
 
 def _edited(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
     """Records that an accepted request of one kind made or changed and that are still there."""
     t, found = Tables(spark, data_dir), []
-    for name, kind in KINDS.items():
+    for name, kind in MASTER.items():
         if action in kind.actions:
             judged, stored = _judged(t, name), t[kind.table]
             after = _common(apply(stored, judged, name), name)
@@ -80,8 +83,8 @@ def delete_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_master_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the five tables once all requests are applied, and the rejects."""
     t = Tables(spark, data_dir)
-    judged = {name: _judged(t, name) for name in KINDS}
-    outs = {kind.table: apply(t[kind.table], judged[name], name) for name, kind in KINDS.items()}
+    judged = {name: _judged(t, name) for name in MASTER}
+    outs = {kind.table: apply(t[kind.table], judged[name], name) for name, kind in MASTER.items()}
     outs["rejects"] = _union([j.where("reason is not null").select("seq", "reason") for j in judged.values()])
     for name, df in outs.items():
         df.write.parquet(f"{out_dir}/{name}")
