@@ -18,6 +18,8 @@ SHORT_CHARS = 70
 #: Share of stop words that running text has at least, and of link text that it has at most.
 STOP_SHARE = 0.1
 LINK_SHARE = 0.4
+#: A page with a lower share of stop words is in a language that the list lacks.
+KNOWN_SHARE = 0.02
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
@@ -37,9 +39,9 @@ SPACES = frozenset("br td th img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(["article", "main"])
 # Elements that never hold the article's text.
-ASIDE = frozenset("""aside button dialog footer form head iframe menu nav noscript object script select style svg
+ASIDE = frozenset("""aside button dialog footer head iframe menu nav noscript object script select style svg
 template textarea title""".split())
-# Words in class, id and role that name such parts of a page.
+# Words in class, id and role that name such parts of a page, unless the page's text is in there.
 ASIDE_NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice popup
 promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
@@ -51,6 +53,7 @@ class Block(NamedTuple):
     link_chars: int
     main: bool
     aside: bool
+    part: int  # the innermost part of the page that is named like an aside, 0 if none
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -58,9 +61,11 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     The first pass judges each block of text by its share of stop words, its length
     and its share of link text; menus, footers, forms, adverts, comments and the
-    like, known by their elements, are out at once.  A page with an article or main
-    element has its text in there alone, where links are no sign against a block.  In the second pass, blocks too short or too
-    odd to judge take the label of the nearest judged block.
+    like, known by their elements and names, are out at once, but not a form or a part
+    with such a name that most of the page's text is in.  A page with an article or main
+    element has its text in there alone, where links are no sign against a block.  A page
+    with hardly any stop word is judged by length and links.  In the second pass, blocks
+    too short or too odd to judge take the label of the nearest judged block.
 
     White space inside a block is one space; blocks are joined by line breaks.  A
     null or empty page, and one without main text, has an empty text.  Other columns
@@ -78,22 +83,47 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    blocks = _Parser.blocks_of(html)
-    if any(b.main and not b.aside for b in blocks):
+    parser = _Parser.read(html)
+    aside = _aside_parts(parser)
+    blocks = [b for b in parser.blocks if not b.aside and not aside[b.part]]
+    if any(b.main for b in blocks):
         blocks = [b for b in blocks if b.main]
-    blocks = [b for b in blocks if not b.aside]
-    labels = [_judge(b) for b in blocks]
+    words = [w for b in blocks for w in b.text.lower().split()]
+    known = sum(w in STOP_WORDS for w in words) >= KNOWN_SHARE * len(words)
+    labels = [_judge(b, known) for b in blocks]
     return "\n".join(b.text for b, good in zip(blocks, _filled(labels)) if good)
 
 
-def _judge(block: Block) -> bool | None:
+def _aside_parts(parser: _Parser) -> list[bool]:
+    """Which of the parts named like asides are some: all but those that hold most of the text.
+
+    A part is one all the same if an article or main element has text outside of it.
+    """
+    held = [[0, 0] for _ in parser.parents]  # characters outside links: all, and those of articles
+    for block in parser.blocks:
+        if not block.aside:
+            size = len(block.text) - min(block.link_chars, len(block.text))
+            held[block.part][0] += size
+            held[block.part][1] += size * block.main
+    for part in range(len(held) - 1, 0, -1):  # inner parts come after outer ones
+        for n in (0, 1):
+            held[parser.parents[part]][n] += held[part][n]
+    total, article = held[0]
+    aside = [False]
+    for part in range(1, len(held)):
+        whole = 2 * held[part][0] > total and held[part][1] == article
+        aside.append(aside[parser.parents[part]] or not whole)
+    return aside
+
+
+def _judge(block: Block, known: bool) -> bool | None:
     """Whether a block is main text; None if it doesn't show by itself."""
     if block.link_chars > LINK_SHARE * len(block.text):
         return None if block.main else False
     if len(block.text) < SHORT_CHARS:
         return None
     words = block.text.lower().split()
-    if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
+    if not known or sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
         return True
     return None if block.main else False
 
@@ -119,6 +149,7 @@ class _Open(NamedTuple):
     main: bool
     aside: bool
     link: bool
+    part: int
 
 
 class _Parser(HTMLParser):
@@ -126,14 +157,15 @@ class _Parser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [_Open("", False, False, False)]
+        self.stack = [_Open("", False, False, False, 0)]
+        self.parents = [0]  # of each part that is named like an aside, the one around it
         self.open: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.link_chars = 0
 
     @classmethod
-    def blocks_of(cls, html: str) -> list[Block]:
+    def read(cls, html: str) -> _Parser:
         cut = html.rfind("<")
         if cut > html.rfind(">") and re.match(r"</?[a-zA-Z!]", html[cut:cut + 3]):
             html = html[:cut]  # a tag that the page breaks off in
@@ -141,7 +173,7 @@ class _Parser(HTMLParser):
         parser.feed(html)
         parser.close()
         parser.end_block()
-        return parser.blocks
+        return parser
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SPACES:
@@ -153,8 +185,12 @@ class _Parser(HTMLParser):
         if tag in VOID:
             return
         top = self.stack[-1]
-        aside = top.aside or tag in ASIDE or tag == "header" and not top.main or bool(attrs) and _is_aside(tag, attrs)
-        self.stack.append(_Open(tag, top.main or tag in MAIN, aside, top.link or tag == "a"))
+        aside = top.aside or tag in ASIDE or tag == "header" and not top.main or bool(attrs) and _is_hidden(attrs)
+        part = top.part
+        if not aside and (tag == "form" or attrs and _is_named_aside(tag, attrs)):
+            part = len(self.parents)
+            self.parents.append(top.part)
+        self.stack.append(_Open(tag, top.main or tag in MAIN, aside, top.link or tag == "a", part))
         self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -180,15 +216,17 @@ class _Parser(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             top = self.stack[-1]
-            self.blocks.append(Block(text, self.link_chars, top.main, top.aside))
+            self.blocks.append(Block(text, self.link_chars, top.main, top.aside, top.part))
         self.parts, self.link_chars = [], 0
 
 
-def _is_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether attributes name a part of the page that is not the article, or hide it."""
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
+
+
+def _is_named_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether class, id or role name a part of the page that is not the article."""
     for key, value in attrs:
-        if key == "hidden" or key == "aria-hidden" and value == "true":
-            return True
         if key in ("class", "id", "role") and value and tag not in ("html", "body", "main"):
             for name in _NAME.findall(value.lower()):
                 words = re.split("[_-]+", name)
