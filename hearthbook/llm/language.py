@@ -7,7 +7,6 @@ fits all answers best is chosen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,7 +28,6 @@ UNKNOWN = "und"
 
 # Letters A-Z in lower case, other ASCII characters as spaces.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint32)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel(NamedTuple):
@@ -102,7 +100,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, block_bytes=1 << 20):
             texts = batch.column("text")
-            known = np.array([bool(model.languages and t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+            known = np.array([bool(model.languages and t and any(map(str.isalpha, t))) for t in texts.to_pylist()], bool)
             best, share = decode(_answers(texts, model), model)
             langs = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
             share = np.where(known, share, 0.0)

@@ -149,7 +149,7 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, max_documents: int | None =
     left over is least, else into a new sequence.  Each limit weighs as much as the
     pieces need of it, unless ``weights`` says otherwise.
 
-    Large tables are packed in groups, dealt by hash, that fit one task each.  Other
+    Large tables are packed in groups of any pieces that fit one task each.  Other
     columns are kept; columns that are named like the new ones are replaced.  Length
     null counts as 0.  A piece that no empty sequence could hold is an error.
     """
@@ -157,8 +157,8 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, max_documents: int | None =
     pieces = pieces.drop("sequence_id", "offset", "_group")
     pieces = saved(pieces, "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    plain = [c for c, t in pieces.dtypes if t in ("bigint", "int")]
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*plain), F.lit(groups)))
+    # By their places in the written table: equal pieces, however many, go to different groups.
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

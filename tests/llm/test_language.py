@@ -29,7 +29,7 @@ def test_held_out_accuracy(spark):
 
 
 def test_odd_rows(spark):
-    df = spark.createDataFrame([(1, None, "aa"), (2, "", "aa"), (3, "12 _!", "aa"), (None, "a", None), (5, "é" * 9, "aa"), (5, "é", "aa")],
+    df = spark.createDataFrame([(1, None, "aa"), (2, "", "aa"), (3, "12 _!½²", "aa"), (None, "a", None), (5, "é" * 9, "aa"), (5, "é", "aa")],
                                "doc_id long, text string, lang string")
     got = identify(df, fit_languages(df)).collect()
     assert [(r.doc_id, r.lang) for r in got] == [(1, "und"), (2, "und"), (3, "und"), (None, "aa"), (5, "aa"), (5, "aa")]

@@ -67,6 +67,8 @@ def test_many_groups_and_odd_rows(spark, monkeypatch):
     rows = pack(df, 10).collect()
     assert len(rows) == 1000
     assert len({(r.sequence_id, r.offset) for r in rows if r.length}) == sum(bool(r.length) for r in rows)
+    same = pack(spark.range(1000).selectExpr("cast(null as long) doc_id", "3L length"), 10).collect()
+    assert len({r.sequence_id >> 32 for r in same}) > 10  # equal pieces are spread over the groups
     assert pack(df.limit(0), 10).count() == 0
     with pytest.raises(ValueError):
         best_fit(np.array([11]), np.array([10.0, 10, 100]))
