@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,11 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import documents, pick, text_blocks, text_bytes
+from .common import documents, pick, saved, text_blocks, text_bytes
 
 #: Text of the items searched for in one pass; more items take more passes.
-PASS_BYTES = 32 << 20
-TABLE_BITS = 18
+PASS_BYTES = 16 << 20
 #: Positions that one cursor walks through; cursors advance together.
 STRETCH = 512
 
@@ -49,7 +47,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_col: s
         F.expr("cast(array() as array<string>)").alias("item_ids"))
     for number in range(passes):  # each pass holds a bounded share of the items
         share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
-        patterns = Patterns([(r["item"], r["text"]) for r in share.collect()], window)
+        patterns = Patterns(share.toArrow(), window)
+        if number:  # so that the tables of one pass only are in memory at a time
+            found = saved(found, "benchmark-pass")
         found = found.mapInArrow(patterns.search, found.schema)
     return found.drop("text")
 
@@ -81,18 +81,28 @@ def word_hashes(folded: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
 
 
 class Patterns:
-    """Windows of the items, with a shift table for each window length."""
-
-    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
-        found: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-        texts = pa.array([text or "" for _, text in items], pa.string())
-        folded, starts, stops, rows = split_words(texts)
-        words = [folded[a:b].tobytes() for a, b in zip(starts, stops)]
-        for (item, _), begin, end in zip(items, rows[:-1], rows[1:]):
-            length = min(window, end - begin)
-            for at in range(begin, end - length + 1 if length else begin):
-                found[length][b" ".join(words[at:at + length])] |= {item} - {None}
-        self.tables = [_Table(length, windows) for length, windows in sorted(found.items())]
+    """Texts of the items, each held once, with the tables of every window length."""
+
+    def __init__(self, items: pa.Table, window: int):
+        joined, hashes, sizes, counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for batch in text_blocks(iter(items.to_batches()), block_bytes=1 << 20):
+            folded, starts, stops, rows = split_words(batch.column("text"))
+            raw = folded.tobytes()
+            joined.append(b"".join([raw[a:b] + b" " for a, b in zip(starts.tolist(), stops.tolist())]))
+            hashes.append(word_hashes(folded, starts, stops))
+            sizes.append((stops - starts + 1).astype(np.int32))
+            counts.append(np.diff(rows))
+        self.names = items.column("item").combine_chunks()
+        self.text, count = b"".join(joined), np.concatenate(counts)
+        self.starts = np.r_[0, np.cumsum(np.concatenate(sizes), dtype=np.int64)]
+        self.rows = np.r_[0, np.cumsum(count)]
+        words, lengths = np.concatenate(hashes), np.minimum(count, window)
+        self.tables = []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            own = np.flatnonzero(lengths == length)
+            windows = count[own] - length + 1
+            first = np.repeat(self.rows[own] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+            self.tables.append(_Table(length, words, first, self.rows[own]))
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -105,16 +115,30 @@ class Patterns:
                     change[rows[row] + span["start"]] += 1
                     change[rows[row] + span["end"]] -= 1
             for table in self.tables:
-                for last in table.candidates(hashes, rows).tolist():
+                known: dict[bytes, set[str] | None] = {}  # a text repeated in the block is looked up once
+                for last, place in zip(*(x.tolist() for x in table.candidates(hashes, rows))):
                     first = last - table.length + 1
                     text = b" ".join([folded[a:b].tobytes() for a, b in
                                       zip(starts[first:last + 1], stops[first:last + 1])])
-                    if text in table.windows:
+                    if text not in known:
+                        known[text] = self._items(table, place, text)
+                    if known[text] is not None:
                         change[first] += 1
                         change[last + 1] -= 1
-                        items[np.searchsorted(rows, first, "right") - 1] |= table.windows[text]
+                        items[np.searchsorted(rows, first, "right") - 1] |= known[text]
             yield _with_hits(batch, rows, np.cumsum(change[:-1]) > 0, items)
 
+    def _items(self, table: _Table, place: int, text: bytes) -> set[str] | None:
+        """Ids of the items that hold ``text``, from its place in the table on; None if no item does."""
+        end = np.searchsorted(table.keys, table.keys[place], "right")
+        first = table.first[place:end]
+        same = [at for at in first.tolist()
+                if self.text[self.starts[at]:self.starts[at + table.length] - 1] == text]
+        if not same:
+            return None
+        items = np.unique(np.searchsorted(self.rows, same, "right") - 1)
+        return set(self.names.take(pa.array(items)).to_pylist()) - {None}
+
 
 def _with_hits(batch: pa.RecordBatch, rows: np.ndarray, hit: np.ndarray,
                items: list[set[str]]) -> pa.RecordBatch:
@@ -134,37 +158,46 @@ def _with_hits(batch: pa.RecordBatch, rows: np.ndarray, hit: np.ndarray,
 
 
 class _Table:
-    """Wu-Manber tables for windows of one length; a block is two words, or the only one."""
-
-    def __init__(self, length: int, windows: dict[bytes, set[str]]):
-        self.length, self.windows = length, dict(windows)
-        self.block = min(2, length)
-        self.shift = np.full(1 << TABLE_BITS, length - self.block + 1, np.int64)
-        words = [w for text in windows for w in text.split(b" ")]
-        stops = np.cumsum([len(w) for w in words])
-        hashes = word_hashes(np.frombuffer(b"".join(words), np.uint8), np.r_[0, stops[:-1]], stops)
-        grid = hashes.reshape(-1, length)
-        for last in range(self.block - 1, length):
-            np.minimum.at(self.shift, self._slots(hashes, np.arange(len(grid)) * length + last),
-                          length - 1 - last)
-        self.known = np.unique(self._mix(grid))
-
-    def _slots(self, hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Wu-Manber tables for windows of one length; a block is two words, or the only one.
+
+    ``first`` holds the first word of each window, in the order of ``keys``: the hash of
+    the window's last block, which is its bucket, and within a bucket the hash of all its words.
+    ``heads`` are the first words of the items.
+    """
+
+    def __init__(self, length: int, words: np.ndarray, first: np.ndarray, heads: np.ndarray):
+        self.length, self.block = length, min(2, length)
+        self.bits = min(24, max(12, len(first).bit_length() + 2))
+        self.shift = np.full(1 << self.bits, length - self.block + 1, np.int32)
+        for last in range(self.block - 1, length - 1):  # later blocks of an item end a window
+            np.minimum.at(self.shift, self._slots(self._suffix(words, heads + last)), length - 1 - last)
+        self.shift[self._slots(self._suffix(words, first + length - 1))] = 0
+        keys = self._keys(words, first + length - 1)
+        order = np.argsort(keys)
+        self.keys, self.first = keys[order], first[order].astype(np.int32)
+
+    def _suffix(self, hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
         key = hashes[last]
         if self.block == 2:
             key = key + hashes[last - 1] * np.uint64(0xD6E8FEB86659FD93)
-        key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return (key >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        return (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+    def _slots(self, suffix: np.ndarray) -> np.ndarray:
+        return (suffix >> np.uint64(64 - self.bits)).astype(np.int64)
 
-    def _mix(self, grid: np.ndarray) -> np.ndarray:
-        return (grid * np.cumprod(np.full(self.length, 0x2545F4914F6CDD1D, np.uint64))).sum(1, dtype=np.uint64)
+    def _keys(self, hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+        whole = np.zeros(len(last), np.uint64)
+        for back in range(self.length):
+            whole = (whole + hashes[last - back]) * np.uint64(0x2545F4914F6CDD1D)
+        bucket = self._suffix(hashes, last) >> np.uint64(40)
+        return (bucket << np.uint64(40)) | (whole >> np.uint64(24))
 
-    def candidates(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Last words of the windows whose text is worth comparing.
+    def candidates(self, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Last words of the windows whose text is worth comparing, and their first places in the table.
 
         Cursors start at even distances in every row and jump as the shift table
-        allows.  Where the shift is zero, the hash of the whole window picks the
-        windows to compare.
+        allows.  Where the shift is zero, the hash of the last block selects the bucket
+        of windows, and the hash of all words those to compare.
         """
         begin, end = rows[:-1] + self.length - 1, rows[1:]
         stretches = np.maximum(0, -(-(end - begin) // STRETCH))
@@ -173,11 +206,13 @@ class _Table:
         stop = np.minimum(cursor + STRETCH, np.repeat(end, stretches))
         found = []
         while len(cursor):
-            shift = self.shift[self._slots(hashes, cursor)]
+            shift = self.shift[self._slots(self._suffix(hashes, cursor))]
             found.append(cursor[shift == 0])
             cursor = cursor + np.maximum(shift, 1)
             left = cursor < stop
             cursor, stop = cursor[left], stop[left]
         last = np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
-        grid = hashes[last[:, None] + np.arange(1 - self.length, 1)]
-        return last[np.isin(self._mix(grid), self.known)]
+        keys = self._keys(hashes, last)
+        place = np.searchsorted(self.keys, keys)
+        same = self.keys[np.minimum(place, len(self.keys) - 1)] == keys
+        return last[same], place[same]
