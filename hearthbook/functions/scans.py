@@ -1,4 +1,4 @@
-"""Skew-safe "previous value" scans.
+"""Skew-safe "previous value" and running-total scans.
 
 A per-key window ordered by ``seq`` puts every row of a key into one task; a
 key that owns a third of the rows would make that task the whole job.  The
@@ -15,7 +15,7 @@ row per bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.ids import ROWS_PER_BUCKET, key_bounds
@@ -47,3 +47,19 @@ def previous_value(df: DataFrame, key: str, order_col: str, value_col: str, out_
                        .alias("_carry"))
     out = b.join(carry, [key, "_sb"], "left")
     return out.withColumn(out_col, F.coalesce("_in", "_carry")).drop("_sb", "_in", "_carry")
+
+
+def running_totals(df: DataFrame, key: str, chunk: str, order: list[Column], totals: dict[str, Column]) -> DataFrame:
+    """Add running sums per ``key``, each row's own amount included.
+
+    Rows are ordered by ``chunk``, then by ``order``; both columns named are never NULL.  A
+    task sorts one chunk of one key at a time, and the sums of earlier chunks are carried
+    over from one row per chunk.  ``totals`` maps new columns to the amounts they add up.
+    """
+    own = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    sums = df.groupBy(key, chunk).agg(*[F.sum(amount).alias(f"_{name}") for name, amount in totals.items()])
+    carried = sums.select(key, chunk, *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in totals])
+    inside = df.withColumns({name: F.sum(amount).over(own) for name, amount in totals.items()})
+    return inside.join(carried, [key, chunk]).withColumns(
+        {name: F.col(name) + F.col(f"_{name}") for name in totals}).drop(*[f"_{name}" for name in totals])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from hearthbook.functions.money import MONEY, balance_due, effective_status, is_open
-from hearthbook.functions.scans import previous_value
+from hearthbook.functions.scans import previous_value, running_totals
 from hearthbook.functions.dedupe import drop_repeats
 from hearthbook.operators.ledger import line, post_document_entries, explode_entries
 
@@ -323,3 +323,31 @@ def payment_journal(increments: DataFrame, docs: DataFrame, kind: DocKind,
     out = explode_entries(entries, accounts)
     return out.select("seq", "line_no", "entry_date", "memo", "source_type", "source_id",
                       "account_id", "system_key", "debit", "credit", "description")
+
+
+# ---------------------------------------------------------------- statements of account
+
+
+def customer_statements(invoices: DataFrame, updates: DataFrame) -> DataFrame:
+    """Invoices and payments of every customer in date order, with a running balance.
+
+    ``updates`` are the accepted updates of the invoices.  An invoice that ends up 'void'
+    drops out with its payments.  A lower paid amount raises the balance again.
+    """
+    final = apply_updates(invoices, updates, INVOICE).select("invoice_id", F.col("status").alias("_final"))
+    kept = invoices.join(final, "invoice_id").where(~F.coalesce(F.col("_final") == "void", F.lit(False)))
+
+    def entries(source: DataFrame, date: Column, kind: str, seq: Column, amount: Column) -> DataFrame:
+        return source.select("customer_id", date.alias("entry_date"), F.lit(kind).alias("entry_type"), "invoice_id",
+                             seq.cast("long").alias("_seq"), amount.cast(MONEY).alias("amount"))
+
+    paid = payment_increments(updates).select(F.col("doc_id").alias("invoice_id"), "seq", "at", "increment") \
+        .join(kept.select("invoice_id", "customer_id"), "invoice_id")
+    rows = (entries(kept, F.col("issue_date"), "invoice", F.lit(None), F.col("total_amount"))
+            .unionByName(entries(kept, F.to_date("updated_at"), "payment", F.lit(None), -F.col("amount_paid")))
+            .unionByName(entries(paid, F.to_date("at"), "payment", F.col("seq"), -F.col("increment")))
+            .where("amount <> 0"))
+    order = [F.col("entry_type"), F.col("invoice_id"), F.col("_seq").asc_nulls_first()]
+    found = running_totals(rows, "customer_id", "entry_date", order, {"line_no": F.lit(1), "balance": F.col("amount")})
+    return found.select("customer_id", F.col("line_no").cast("long").alias("line_no"), "entry_date", "entry_type", "invoice_id",
+                        "amount", F.col("balance").cast("decimal(28,2)").alias("balance"))

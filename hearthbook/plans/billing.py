@@ -170,6 +170,13 @@ def run_apply_updates(spark: SparkSession, data_dir: str, out_dir: str,
     return {name: f"{out_dir}/{name}" for name in outs}
 
 
+def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement of account of every customer, after all invoice updates."""
+    t = Tables(spark, data_dir)
+    updates, _ = B.split_updates(t.doc_requests, t.invoices, B.INVOICE)
+    return B.customer_statements(t.invoices, updates)
+
+
 def invoice_payment_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journal lines of every positive customer payment."""
     t = Tables(spark, data_dir)
@@ -472,3 +479,22 @@ BILL_DETAILS_SQL = _details_sql(
     "bills", "bill_id", "bill_number", "supplier_id", "suppliers",
     [("name", "supplier_name"), ("contact_name", "supplier_contact"), ("email", "supplier_email"),
      ("phone", "supplier_phone"), ("address", "supplier_address")])
+
+CUSTOMER_STATEMENTS_SQL = f"""
+WITH kept AS (
+  SELECT i.* FROM invoices i JOIN ({APPLY_INVOICE_UPDATES_SQL}) u ON u.invoice_id = i.invoice_id
+  WHERE u.status IS DISTINCT FROM 'void'
+), steps AS (
+  SELECT p.*, r."at" FROM ({PAYMENT_INCREMENTS_SQL}) p JOIN (SELECT DISTINCT seq, "at" FROM doc_requests) r ON r.seq = p.seq
+  WHERE doc_kind = 'invoice'
+), entries AS (
+  SELECT customer_id, issue_date AS entry_date, 'invoice' AS entry_type, invoice_id, NULL AS seq, total_amount AS amount FROM kept
+  UNION ALL SELECT customer_id, CAST(updated_at AS DATE), 'payment', invoice_id, NULL, -amount_paid FROM kept
+  UNION ALL SELECT customer_id, CAST("at" AS DATE), 'payment', invoice_id, seq, -increment FROM steps JOIN kept ON invoice_id = doc_id
+)
+SELECT customer_id, row_number() OVER w AS line_no, entry_date, entry_type, invoice_id, CAST(amount AS DECIMAL(18,2)) AS amount,
+       CAST(sum(amount) OVER w AS DECIMAL(28,2)) AS balance
+FROM entries WHERE amount <> 0
+WINDOW w AS (PARTITION BY customer_id ORDER BY entry_date, entry_type, invoice_id, seq NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

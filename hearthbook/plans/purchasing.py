@@ -148,6 +148,21 @@ def restock_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.restock_list(t.stock_items, closing_stock(spark, data_dir), t.purchase_orders, t.suppliers)
 
 
+def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock of every item, valued first in, first out."""
+    t = Tables(spark, data_dir)
+    receipts, _ = I.receipt_requests(t.doc_requests, t.purchase_orders)
+    return I.stock_valuation(t.stock_items, closing_stock(spark, data_dir), receipts, t.purchase_orders)
+
+
+def match_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was ordered, received and billed for every purchase order."""
+    t = Tables(spark, data_dir)
+    receipts, _ = I.receipt_requests(t.doc_requests, t.purchase_orders)
+    new_bills, _ = P.bill_purchase_orders(t.doc_requests, t.purchase_orders, t.bills, t.suppliers)
+    return P.match_purchases(t.purchase_orders, receipts, t.bills, new_bills)
+
+
 def stock_history(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The latest movements of every item."""
     t = Tables(spark, data_dir)
@@ -418,3 +433,41 @@ FROM stock_items i JOIN ({CLOSING_STOCK_SQL}) c USING (item_id) LEFT JOIN latest
 LEFT JOIN suppliers s ON s.supplier_id = l.supplier_id
 WHERE c.closing <= i.reorder_threshold
 """
+
+STOCK_VALUATION_SQL = f"""
+WITH closing AS ({CLOSING_STOCK_SQL}),
+r AS (SELECT DISTINCT seq, doc_id FROM doc_requests WHERE kind = 'po_receipt'),
+l AS (SELECT po_id, UNNEST(lines) AS x, UNNEST(range(len(lines))) AS place FROM purchase_orders),
+d AS (
+  SELECT x.inventory_item_id AS item_id, x.quantity AS quantity, x.unit_cost AS cost,
+         sum(x.quantity) OVER (PARTITION BY x.inventory_item_id ORDER BY seq DESC, place DESC ROWS UNBOUNDED PRECEDING) AS reached
+  FROM r JOIN l ON po_id = doc_id WHERE x.quantity > 0
+), used AS (
+  SELECT s.item_id, greatest(0, least(quantity, closing - reached + quantity)) AS used, coalesce(cost, unit_cost, 0) AS cost
+  FROM d JOIN stock_items s ON s.item_id = d.item_id JOIN closing c ON c.item_id = s.item_id
+), covered AS (SELECT item_id, sum(used) AS covered, sum(used * cost) AS cost FROM used GROUP BY 1)
+SELECT s.item_id, s.name, c.closing, CAST(coalesce(covered, 0) AS DECIMAL(24,3)) AS from_deliveries,
+       CAST(round(coalesce(cost, 0) + (greatest(closing, 0) - coalesce(covered, 0)) * coalesce(unit_cost, 0), 2) AS DECIMAL(28,2)) AS value
+FROM stock_items s JOIN closing c ON c.item_id = s.item_id LEFT JOIN covered v ON v.item_id = s.item_id
+"""
+
+MATCH_PURCHASES_SQL = f"""
+WITH r AS (SELECT doc_id, count(DISTINCT seq) AS receipts FROM doc_requests WHERE kind = 'po_receipt' GROUP BY 1),
+l AS (SELECT po_id, UNNEST(lines) AS x FROM purchase_orders),
+v AS (SELECT po_id, sum(x.quantity * x.unit_cost) AS ordered, sum(x.received_quantity * x.unit_cost) AS stored FROM l GROUP BY 1),
+b AS (SELECT po_id, supplier_id, subtotal FROM bills WHERE status IS DISTINCT FROM 'void'
+      UNION ALL SELECT po_id, supplier_id, subtotal FROM ({BILL_PURCHASE_ORDERS_SQL})),
+m AS (
+  SELECT p.po_id, p.supplier_id, CAST(round(coalesce(ordered, 0), 2) AS DECIMAL(28,2)) AS ordered,
+         CAST(round(coalesce(CASE WHEN receipts > 0 THEN ordered ELSE stored END, 0), 2) AS DECIMAL(28,2)) AS received,
+         coalesce(receipts, 0) AS receipts,
+         CAST(coalesce((SELECT sum(subtotal) FROM b WHERE b.po_id = p.po_id), 0) AS DECIMAL(28,2)) AS billed,
+         (SELECT count(*) FROM b WHERE b.po_id = p.po_id) AS bill_count,
+         EXISTS (SELECT 1 FROM b WHERE b.po_id = p.po_id AND b.supplier_id <> p.supplier_id) AS other_supplier
+  FROM purchase_orders p LEFT JOIN r ON r.doc_id = p.po_id LEFT JOIN v ON v.po_id = p.po_id
+)
+SELECT *, CASE WHEN bill_count = 0 THEN 'not_billed' WHEN received = 0 AND billed <> 0 THEN 'not_received'
+               WHEN receipts > 1 THEN 'received_twice' WHEN billed > received THEN 'overbilled'
+               WHEN billed < received THEN 'underbilled' ELSE 'matched' END AS result
+FROM m
+"""
