@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.groups import components
 from hearthbook.functions.ids import global_positions
 from hearthbook.functions.joins import bounded_broadcast
 from hearthbook.functions.money import text_matches
@@ -123,3 +124,31 @@ def match_promo_codes(promotions: DataFrame, attempts: DataFrame) -> DataFrame:
     return best.select(*attempts.columns, F.col("_m.promotion_id").alias("promotion_id"),
                        F.col("_m.name").alias("promotion_name"),
                        F.col("_m.discount_value").alias("discount_value"))
+
+
+# ---------------------------------------------------------------- one record per customer
+
+
+def merge_customers(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The record that stands for each customer, with the sums over all records of that person.
+
+    Records belong together when they share an email (apart from case and outer spaces) or the
+    digits of a phone number (apart from leading zeros), directly or through others.  The
+    oldest record is kept, of equally old ones that with the lowest id.
+    """
+    keys = F.array(F.concat(F.lit("@"), F.nullif(F.lower(F.trim("email")), F.lit(""))),
+                   F.concat(F.lit("+"), F.nullif(F.regexp_replace(F.regexp_replace("phone", "[^0-9]", ""), "^0+", ""), F.lit(""))))
+    contacts = customers.select("customer_id", F.explode(keys).alias("contact")).where("contact is not null")
+    # Everyone is linked to the first holder of a contact, so a shared one gives a link per record, not per pair.
+    first = contacts.groupBy("contact").agg(F.min("customer_id").alias("b"), F.count("*").alias("holders")).where("holders > 1")
+    groups = components(contacts.join(first, "contact").select(F.col("customer_id").alias("a"), "b"))
+    named = invoices.groupBy("customer_id").agg(F.count("*").alias("invoices"))
+    people = customers.select("customer_id", "created_at", "loyalty_points", "total_spent", "visit_count") \
+        .join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left").join(named, "customer_id", "left") \
+        .withColumn("person", F.coalesce("component", "customer_id"))
+    sums = people.groupBy("person").agg(
+        F.min(F.struct("created_at", "customer_id")).alias("kept"), F.count("*").alias("records"),
+        F.sum("loyalty_points").alias("loyalty_points"), F.sum("total_spent").cast("decimal(28,2)").alias("total_spent"),
+        F.sum("visit_count").alias("visit_count"), F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoice_count"))
+    return people.select("customer_id", "person").join(sums, "person").select(
+        "customer_id", F.col("kept.customer_id").alias("kept_id"), "records", "loyalty_points", "total_spent", "visit_count", "invoice_count")

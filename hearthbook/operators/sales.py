@@ -409,3 +409,24 @@ def sale_details(numbered: DataFrame, customers: DataFrame) -> DataFrame:
         stored_payment_method(F.col("payment_method")).alias("payment_method"),
         round_doc(F.col("total_x")).alias("total_amount"),
         F.col("at").alias("created_at"), sale_lines(numbered).alias("lines"))
+
+
+def bought_together(accepted: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` others that most sales hold together with it.
+
+    ``share`` is the part of the product's sales that hold the other one too; ``lift`` compares
+    that with how often the other one sells in general.
+    """
+    baskets = accepted.select(F.array_compact(F.array_distinct(F.transform("items", lambda x: x["product_id"]))).alias("basket"))
+    holders = baskets.select(F.explode("basket").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("sales"))
+    pairs = baskets.select(F.explode("basket").alias("a"), "basket") \
+        .select("a", F.explode(F.filter("basket", lambda x: x > F.col("a"))).alias("b")) \
+        .groupBy("a", "b").agg(F.count("*").alias("together"))
+    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_id")),
+                                          F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_id")))).alias("p"), "together")
+    ranked = both.select("p.*", "together").withColumn("rank", F.row_number().over(
+        Window.partitionBy("product_id").orderBy(F.desc("together"), "other_id"))).where(F.col("rank") <= k)
+    others = holders.select(F.col("product_id").alias("other_id"), F.col("sales").alias("_other"))
+    return ranked.join(holders, "product_id").join(others, "other_id").select(
+        "product_id", "rank", "other_id", "together", (F.col("together") / F.col("sales")).alias("share"),
+        (F.col("together") * F.lit(accepted.count()).cast("double") / (F.col("sales").cast("double") * F.col("_other"))).alias("lift"))

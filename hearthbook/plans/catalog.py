@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearthbook.functions.written import written
 from hearthbook.operators import catalog as C
 from hearthbook.sources.tables import Tables
 
@@ -50,6 +52,30 @@ def list_stock_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.list_stock_items(Tables(spark, data_dir).stock_items)
 
 
+def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer records that belong to one person, with the record to keep."""
+    t = Tables(spark, data_dir)
+    return C.merge_customers(t.customers, t.invoices)
+
+
+def run_merge_customers(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the merged customers, the invoices that now name them, and which record went into which."""
+    t = Tables(spark, data_dir)
+    merged = written(C.merge_customers(t.customers, t.invoices), "merged-customers")
+    sums = ["loyalty_points", "total_spent", "visit_count"]
+    kept = merged.where("customer_id = kept_id").select("customer_id", *sums)
+    names = merged.select("customer_id", "kept_id")
+    outs = {
+        "customers": t.customers.drop(*sums).join(kept, "customer_id").select(t.customers.columns),
+        "invoices": t.invoices.join(names, "customer_id", "left").withColumn(
+            "customer_id", F.coalesce("kept_id", "customer_id")).select(t.invoices.columns),
+        "merged": merged,
+    }
+    for name, df in outs.items():
+        df.write.parquet(f"{out_dir}/{name}")
+    return {name: f"{out_dir}/{name}" for name in outs}
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 RESOLVE_BARCODES_SQL = """
@@ -107,3 +133,22 @@ SELECT item_id,
        name, category, unit, quantity_on_hand, reorder_threshold, unit_cost
 FROM stock_items
 """
+
+# Groups are walked record by record along shared contacts.
+MERGE_CUSTOMERS_SQL = """
+WITH RECURSIVE contacts AS (
+  SELECT customer_id, '@' || lower(trim(email)) AS contact FROM customers WHERE trim(email) <> ''
+  UNION ALL SELECT customer_id, '+' || digits
+  FROM (SELECT customer_id, ltrim(regexp_replace(phone, '[^0-9]', '', 'g'), '0') AS digits FROM customers) WHERE digits <> ''
+), links AS (
+  SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM contacts a JOIN contacts b ON a.contact = b.contact AND a.customer_id <> b.customer_id
+), reached AS (
+  SELECT customer_id, customer_id AS other FROM customers
+  UNION SELECT r.customer_id, b FROM reached r JOIN links ON a = other
+), named AS (SELECT customer_id, count(*) AS n FROM invoices GROUP BY 1)
+SELECT r.customer_id, arg_min(c.customer_id, (c.created_at, c.customer_id)) AS kept_id, count(*) AS records,
+       CAST(sum(loyalty_points) AS BIGINT) AS loyalty_points, CAST(sum(total_spent) AS DECIMAL(28,2)) AS total_spent,
+       CAST(sum(visit_count) AS BIGINT) AS visit_count, CAST(coalesce(sum(n), 0) AS BIGINT) AS invoice_count
+FROM reached r JOIN customers c ON c.customer_id = other LEFT JOIN named i ON i.customer_id = other
+GROUP BY 1
+"""

@@ -147,6 +147,11 @@ def top_items(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT
     return S.top_items(accepted, k)
 
 
+def bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The products most often sold together with each product."""
+    return S.bought_together(S.accepted_requests(Tables(spark, data_dir).sale_requests, ["seq", "items"]), k)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 # Accepted, priced sales (exact amounts) as common table expressions.
@@ -346,3 +351,16 @@ SELECT CAST(ex.sale_id AS BIGINT) AS sale_id, CAST(line_no AS INTEGER) AS line_n
 FROM ex LEFT JOIN (SELECT system_key, MIN(account_id) AS account_id FROM accounts
                    WHERE system_key IS NOT NULL GROUP BY 1) a ON a.system_key = l.k
 """
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH ok AS (SELECT seq FROM ({VALIDATE_SALE_REQUESTS_SQL}) WHERE accepted),
+lines AS (SELECT seq, UNNEST(items) AS x FROM sale_requests WHERE seq IN (FROM ok)),
+b AS (SELECT DISTINCT seq, x.product_id AS product_id FROM lines WHERE x.product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS sales FROM b GROUP BY 1),
+pairs AS (SELECT a.product_id, o.product_id AS other_id, count(*) AS together
+          FROM b a JOIN b o ON a.seq = o.seq AND a.product_id <> o.product_id GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY together DESC, other_id) AS rank FROM pairs)
+SELECT r.product_id, CAST(rank AS INTEGER) AS rank, other_id, together, together / n.sales AS share,
+       together * (SELECT count(*) FROM ok)::DOUBLE / (n.sales::DOUBLE * o.sales) AS lift
+FROM ranked r JOIN n ON n.product_id = r.product_id JOIN n o ON o.product_id = other_id WHERE rank <= 5
+"""
