@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import block_pairs, components, documents, saved, text_blocks, whole_groups
+from ..functions.groups import components
+from .common import block_pairs, documents, saved, text_blocks, whole_groups
 
 BITS = 64
 SEED = 42

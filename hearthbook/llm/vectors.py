@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import block_pairs, components, pick, saved, whole_groups
+from ..functions.groups import components
+from .common import block_pairs, pick, saved, whole_groups
 
 #: Vectors that the centres are fitted on; they steer the comparisons, not their results.
 SAMPLE_VECTORS = 20_000
