@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.operators import price_history as H
 from hearthbook.operators import sales as S
 from hearthbook.sources.tables import Tables
 
@@ -152,6 +153,20 @@ def bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return S.bought_together(S.accepted_requests(Tables(spark, data_dir).sale_requests, ["seq", "items"]), k)
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name, price and cost each product had from when to when."""
+    t = Tables(spark, data_dir)
+    return H.product_history(t.products, t.master_requests)
+
+
+def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product earned by month, at the cost that applied when it was sold."""
+    t = Tables(spark, data_dir)
+    first, last = t.sale_requests.agg(F.min("at"), F.max("at")).first()
+    accepted = S.accepted_requests(t.sale_requests, ["seq", "at", "items"])
+    return H.product_margins(accepted, product_history(spark, data_dir), first, last)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 # Accepted, priced sales (exact amounts) as common table expressions.
@@ -364,3 +379,49 @@ SELECT r.product_id, CAST(rank AS INTEGER) AS rank, other_id, together, together
        together * (SELECT count(*) FROM ok)::DOUBLE / (n.sales::DOUBLE * o.sales) AS lift
 FROM ranked r JOIN n ON n.product_id = r.product_id JOIN n o ON o.product_id = other_id WHERE rank <= 5
 """
+
+PRODUCT_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM master_requests WHERE kind = 'product' ORDER BY seq),
+new AS (SELECT (SELECT coalesce(max(product_id), 0) FROM products) + row_number() OVER (ORDER BY seq) AS product_id, "at", seq, name,
+               coalesce(price, 0) AS price, coalesce(cost, 0) AS cost, true AS is_active FROM r WHERE action = 'create' AND name <> ''),
+gone AS (SELECT product_id, min(("at", seq)) AS moment, min("at") AS gone_at FROM r WHERE action = 'delete' GROUP BY 1),
+rows AS (
+  SELECT product_id, NULL AS "at", NULL AS seq, name, price, cost, is_active FROM products
+  UNION ALL SELECT product_id, "at", seq, name, coalesce(price, 0), coalesce(cost, 0), coalesce(is_active, true) FROM r
+  WHERE action = 'replace' AND name <> '' AND product_id IN (SELECT product_id FROM products)
+    AND NOT EXISTS (SELECT 1 FROM gone g WHERE g.product_id = r.product_id AND g.moment < (r."at", r.seq))
+  UNION ALL SELECT * FROM new
+), spans AS (
+  SELECT rows.*, coalesce(lead("at") OVER w, CASE WHEN rows.product_id IN (SELECT product_id FROM products) THEN gone_at END) AS until
+  FROM rows LEFT JOIN gone ON gone.product_id = rows.product_id
+  WINDOW w AS (PARTITION BY rows.product_id ORDER BY "at" NULLS FIRST, seq NULLS FIRST)
+), marked AS (
+  SELECT *, coalesce(lag(1) OVER w, 0) = 1 AND (name, price, cost, is_active) IS NOT DISTINCT FROM
+            (lag(name) OVER w, lag(price) OVER w, lag(cost) OVER w, lag(is_active) OVER w) AS same
+  FROM spans WHERE "at" IS NULL OR until IS NULL OR "at" < until
+  WINDOW w AS (PARTITION BY product_id ORDER BY "at" NULLS FIRST, seq NULLS FIRST)
+), numbered AS (
+  SELECT *, sum(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY product_id ORDER BY "at" NULLS FIRST, seq NULLS FIRST
+                                                        ROWS UNBOUNDED PRECEDING) AS version FROM marked
+)
+SELECT product_id, CAST(version AS BIGINT) AS version, min("at") FILTER (NOT same) AS valid_from,
+       CASE WHEN count(*) = count(until) THEN max(until) END AS valid_to, any_value(name) AS name,
+       CAST(any_value(price) AS DECIMAL(14,4)) AS price, CAST(any_value(cost) AS DECIMAL(14,4)) AS cost, any_value(is_active) AS is_active
+FROM numbered GROUP BY product_id, version
+"""
+
+PRODUCT_MARGINS_SQL = f"""
+WITH h AS MATERIALIZED ({PRODUCT_HISTORY_SQL}),
+s AS (SELECT DISTINCT ON (seq) "at", items FROM sale_requests
+      WHERE seq IN (SELECT seq FROM ({VALIDATE_SALE_REQUESTS_SQL}) WHERE accepted) ORDER BY seq),
+l AS (SELECT "at", UNNEST(items) AS x FROM s),
+c AS (
+  SELECT x.product_id AS product_id, CAST(date_trunc('month', "at") AS DATE) AS month, x.quantity AS q, x.unit_price AS p, h.cost AS c
+  FROM l LEFT JOIN h ON h.product_id = x.product_id AND (valid_from IS NULL OR valid_from <= "at") AND (valid_to IS NULL OR "at" < valid_to)
+  WHERE x.product_id IS NOT NULL
+)
+SELECT product_id, month, CAST(sum(q) AS DECIMAL(24,3)) AS quantity, CAST(round(sum(q * p), 2) AS DECIMAL(28,2)) AS revenue,
+       CAST(round(coalesce(sum(q * c), 0), 2) AS DECIMAL(28,2)) AS cost, CAST(round(coalesce(sum(q * (p - c)), 0), 2) AS DECIMAL(28,2)) AS profit,
+       CAST(coalesce(sum(q) FILTER (c IS NULL), 0) AS DECIMAL(24,3)) AS uncosted
+FROM c GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ CASES = [
     (sales, ["validate_sale_requests", "price_sales", "assign_sale_ids", "sale_cogs",
              "sale_details", "sale_journal",
              "accrue_loyalty", "post_sales", "list_sales", "sales_totals", "sales_by_payment",
-             "daily_sales", "top_items", "bought_together"]),
+             "daily_sales", "top_items", "bought_together", "product_history", "product_margins"]),
     (billing, ["effective_status", "invoice_details", "bill_details", "list_invoices", "list_bills", "receivables_summary",
                "payables_summary", "customer_outstanding", "supplier_owed", "recent_invoices",
                "recent_bills", "other_open_balance", "post_invoices", "post_bills",
