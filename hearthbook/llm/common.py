@@ -77,16 +77,24 @@ def text_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, ends - ends[0]
 
 
-def block_pairs(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+def block_pairs(rows: DataFrame, group: str, member: str, block_rows: int,
+                most_blocks: int | None = None, most_rows: int | None = None) -> DataFrame:
     """Deal large groups out as pairs of blocks, so that no task compares more than two.
 
     ``group`` and ``member`` are long columns.  Adds ``first`` and ``second``, the
     numbers of the two blocks, and ``own``, the row's own block.  Every two rows of
     a group meet in one pair of blocks at least; a group of one block is one pair.
+
+    Each row is repeated once per block of its group.  ``most_blocks`` bounds that: blocks
+    of larger groups hold more than ``block_rows``, up to about ``most_rows``.
     """
+    blocks = F.ceil(F.col("count") / block_rows)
+    if most_blocks and most_rows:
+        blocks = F.greatest(F.least(blocks, F.lit(most_blocks)), F.ceil(F.col("count") / most_rows))
     large = (rows.groupBy(group).count().where(F.col("count") > block_rows)
-             .select(group, F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
-    dealt = rows.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .select(group, blocks.cast("int").alias("blocks")))
+    # A group listed here has over block_rows rows, so there are few.
+    dealt = rows.join(F.broadcast(large), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     return (dealt.withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("first", F.least("own", "other"))

@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by cosine, compared within the cells of a spherical k-means."""
+"""Near-duplicate embeddings by cosine; a spherical k-means tells which vectors need no comparison."""
 
 from __future__ import annotations
 
@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.groups import components
-from .common import block_pairs, pick, saved, whole_groups
+from .common import block_pairs, pick, saved, text_bytes, whole_groups
 
 #: Vectors that the centres are fitted on; they steer the comparisons, not their results.
 SAMPLE_VECTORS = 20_000
 #: Vectors a cell should hold, and the most cells.
 CELL_VECTORS = 8192
 MAX_CELLS = 256
+#: Each row is shipped once per block of its label.  So a label is cut into MOST_BLOCKS at
+#: most, which grow with it, and into more only when a block would exceed BLOCK_BYTES.
 BLOCK_ROWS = 2048
+MOST_BLOCKS = 3
+BLOCK_BYTES = 1 << 25
+#: Rows compared with others at once, and the cosines held for them.
+TILE_ROWS = 1024
+TILE_COSINES = 1 << 22
+#: Pairs computed in double precision at once.
+EXACT_PAIRS = 1 << 16
 
 
 def near_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id",
@@ -32,11 +41,14 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
     zero or hold null or non-finite components, nor vectors of different length.
     Equal vectors are compared once, as one.  ``threshold`` must be above 0.
     """
-    vectors = saved(_vectors(rows, id_col, vector_col, label_col), "vectors")
+    rows = pick(rows, vec_id=id_col, vector=vector_col, label=label_col)
+    # Single-precision components are kept as they are, at half the bytes.
+    single = rows.schema["vector"].dataType.simpleString() == "array<float>"
+    vectors = saved(_vectors(rows, single), "vectors")
     distinct = saved(vectors.where("content is not null and vec_id is not null").groupBy("content").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"),
-        F.first("unit").alias("unit")), "distinct-vectors")
-    near = saved(_near_nodes(distinct, threshold), "near-vectors")
+        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.min("row").alias("first_row")),
+        "distinct-vectors")
+    near = saved(_near_nodes(vectors, distinct, threshold, single), "near-vectors")
     links = near.groupBy("node").agg(F.sum("links").alias("links"))
     linked = components(near.select(F.col("node").alias("a"), F.col("root").alias("b")))
     named = (distinct.select("content", "node", "copies").join(links, "node", "left")
@@ -49,26 +61,28 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))))
 
 
-def _vectors(rows: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
-    """``vec_id``, ``label``, ``unit`` (the vector at length 1, as bytes) and its digest ``content``."""
-    rows = pick(rows, vec_id=id_col, vector=vector_col, label=label_col).select(
+def _vectors(rows: DataFrame, single: bool) -> DataFrame:
+    """``vec_id``, ``label``, ``vector`` (as bytes), ``content`` (a digest of its label and
+    direction, null if it links with nothing) and ``row``, a number of the row's own."""
+    rows = rows.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
-        F.col("vector").cast("array<double>").alias("vector"))
+        F.col("vector").cast("array<float>" if single else "array<double>").alias("vector"))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, digests = [], []
+            kept, digests = [], []
             for label, vector in zip(batch.column("label").to_pylist(), batch.column("vector")):
                 unit = None
                 if label is not None and vector.is_valid and len(vector.values) and not vector.values.null_count:
-                    unit = _unit(vector.values.to_numpy())
-                units.append(unit)
+                    unit = _unit(vector.values.to_numpy().astype(float))
+                kept.append(unit and vector.values.to_numpy().tobytes())
                 digests.append(unit and xxhash.xxh3_128_digest(unit + label.encode()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), batch.column("label"), pa.array(units, pa.binary()),
-                 pa.array(digests, pa.binary())], ["vec_id", "label", "unit", "content"])
+                [batch.column("vec_id"), batch.column("label"), pa.array(kept, pa.binary()),
+                 pa.array(digests, pa.binary())], ["vec_id", "label", "vector", "content"])
 
-    return rows.mapInArrow(per_batch, "vec_id long, label string, unit binary, content binary")
+    return rows.mapInArrow(per_batch, "vec_id long, label string, vector binary, content binary") \
+        .withColumn("row", F.monotonically_increasing_id())
 
 
 def _unit(vector: np.ndarray) -> bytes | None:
@@ -79,27 +93,27 @@ def _unit(vector: np.ndarray) -> bytes | None:
     return (vector / np.sqrt(vector @ vector) + 0.0).tobytes()  # + 0.0 turns -0.0 into 0.0
 
 
-def _near_nodes(distinct: DataFrame, threshold: float) -> DataFrame:
-    """``node``, ``links`` found in one comparison of two blocks, and a ``root`` they connect it with."""
-    count = distinct.count()
-    centres = fit_centres(distinct, count)
-    # Two vectors within the angle of the threshold lie on different sides of the plane
-    # between two cells only if both are this near to it.
-    reach = np.sqrt(1 - threshold ** 2) + 1e-9
+def _units(vectors: pa.Array, single: bool) -> np.ndarray:
+    """Vectors of one length, at length 1 and in double precision."""
+    points = text_bytes(vectors)[0].view(np.float32 if single else np.float64).reshape(len(vectors), -1).astype(float)
+    points /= np.abs(points).max(1, keepdims=True)
+    points /= np.sqrt(np.einsum("ij,ij->i", points, points))[:, None]
+    return points
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, cell, guest = assign(batch.column("unit").to_pylist(), centres, reach)
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(cell.astype(np.int32)), pa.array(guest)],
-                ["node", "copies", "label", "unit", "cell", "guest"])
-
-    placed = saved(distinct.select("node", "copies", "label", "unit").mapInArrow(
-        cells, "node long, copies long, label string, unit binary, cell int, guest boolean"), "cells")
-    placed = placed.withColumn("cell", F.xxhash64("label", F.length("unit"), "cell")).drop("label")
-    dealt = block_pairs(placed, "cell", "node", BLOCK_ROWS).select(
-        F.xxhash64("cell", "first", "second").alias("pair"), "node", "copies", "guest", "unit",
+
+def _near_nodes(vectors: DataFrame, distinct: DataFrame, threshold: float, single: bool) -> DataFrame:
+    """``node``, ``links`` found in one comparison of two blocks, and a ``root`` they connect it with."""
+    usable = vectors.where("content is not null and vec_id is not null")
+    count, longest = usable.agg(F.count("*"), F.max(F.length("vector"))).first()
+    centres = fit_centres(usable, count, single)
+    # Only vectors with copies are looked up, so that the others stay where they are.
+    repeated = saved(distinct.where("copies > 1"), "repeated-vectors")
+    placed = (usable.join(repeated, "content", "left").where("first_row is null or first_row = row")
+              .select(F.coalesce("node", "vec_id").alias("node"), F.coalesce("copies", F.lit(1)).alias("copies"),
+                      F.xxhash64("label", F.length("vector")).alias("alike"), "row", "vector"))
+    dealt = block_pairs(placed, "alike", "row", BLOCK_ROWS, MOST_BLOCKS,
+                        max(BLOCK_ROWS, BLOCK_BYTES // (longest or 1))).select(
+        F.xxhash64("alike", "first", "second").alias("pair"), "node", "copies", "vector",
         (F.col("own") != F.col("first")).alias("late"), (F.col("first") != F.col("second")).alias("two"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,24 +122,26 @@ def _near_nodes(distinct: DataFrame, threshold: float) -> DataFrame:
             cuts = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1), len(pair)]
             for begin, end in zip(cuts[:-1], cuts[1:]):
                 if end - begin > 1:
-                    yield _compare(table.slice(begin, end - begin), threshold)
+                    yield _compare(table.slice(begin, end - begin), threshold, centres, single)
 
-    return (dealt.repartition("pair").sortWithinPartitions("pair", "late", "node")
+    return (dealt.repartition("pair").sortWithinPartitions("pair")
             .mapInArrow(compare, "node long, links long, root long"))
 
 
-def fit_centres(distinct: DataFrame, count: int) -> np.ndarray:
+def fit_centres(vectors: DataFrame, count: int, single: bool) -> np.ndarray:
     """Centres of a spherical k-means over a sample of at most about SAMPLE_VECTORS vectors."""
     cells = min(MAX_CELLS, -(-count // CELL_VECTORS))
-    sample = distinct.select("content", "unit")
+    if cells < 2:
+        return np.zeros((1, 0))
+    sample = vectors.select("row", "vector")
     if count > SAMPLE_VECTORS:
-        sample = sample.where(F.pmod(F.xxhash64("content"), F.lit(count)) < SAMPLE_VECTORS)
-    units = [r["unit"] for r in sample.collect()] if cells > 1 else []
-    if not units:
+        sample = sample.where(F.pmod(F.xxhash64("row"), F.lit(count)) < SAMPLE_VECTORS)
+    found = [bytes(r["vector"]) for r in sample.collect()]
+    if not found:
         return np.zeros((1, 0))
-    sizes = [len(u) for u in units]
+    sizes = [len(v) for v in found]
     usual = max(set(sizes), key=sizes.count)
-    points = np.frombuffer(b"".join(sorted(u for u in units if len(u) == usual))).reshape(-1, usual // 8)
+    points = _units(pa.array(sorted(v for v in found if len(v) == usual), pa.binary()), single)
     centres = points[np.linspace(0, len(points) - 1, cells).astype(int)]
     for _ in range(10):
         home = (points @ centres.T).argmax(1)
@@ -135,51 +151,67 @@ def fit_centres(distinct: DataFrame, count: int) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def assign(units: list[bytes], centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, cell and whether it is a guest there, for every cell that a vector is compared in.
+def cells_in_reach(units: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's cell, and which two cells may hold vectors as near as ``threshold``.
 
-    A vector is at home in the cell of its nearest centre, and a guest in each
-    lower cell that a near vector may be at home in.
+    The angle between two vectors is at least that between their centres, less
+    the angles between each of them and its centre.
     """
-    size = 8 * centres.shape[1]
-    usual = np.array([i for i, u in enumerate(units) if len(u) == size and size], np.int64)
-    other = np.setdiff1d(np.arange(len(units)), usual)
-    if not len(usual):
-        return other, np.zeros(len(other), np.int64), np.zeros(len(other), bool)
-    points = np.frombuffer(b"".join(units[i] for i in usual)).reshape(len(usual), -1)
-    score = points @ centres.T
-    home = score.argmax(1)
-    gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2) + np.eye(len(centres))
-    past = (score[np.arange(len(home)), home][:, None] - score) / gaps[home]
-    row, cell = np.nonzero((past <= reach) & (np.arange(len(centres)) <= home[:, None]))
-    return (np.r_[usual[row], other], np.r_[cell, np.zeros(len(other), np.int64)],
-            np.r_[cell != home[row], np.zeros(len(other), bool)])
-
-
-def _compare(rows: pa.Table, threshold: float) -> pa.RecordBatch:
-    units = np.frombuffer(b"".join(rows.column("unit").to_pylist())).reshape(len(rows), -1)
-    node, copies = rows.column("node").to_numpy(), rows.column("copies").to_numpy()
-    guest, late = (rows.column(c).to_numpy().astype(bool) for c in ("guest", "late"))
+    if centres.shape[1] != units.shape[1]:
+        return np.zeros(len(units), np.int64), np.ones((1, 1), bool)
+    score = units @ centres.T
+    cell = score.argmax(1)
+    radius = np.zeros(len(centres))
+    np.maximum.at(radius, cell, np.arccos(np.clip(score.max(1), -1, 1)))
+    apart = np.arccos(np.clip(centres @ centres.T, -1, 1))
+    return cell, apart <= radius[:, None] + radius + np.arccos(min(threshold, 1)) + 1e-6
+
+
+def _compare(rows: pa.Table, threshold: float, centres: np.ndarray, single: bool) -> pa.RecordBatch:
+    """All links within a block, or between two."""
+    units = _units(rows.column("vector").combine_chunks(), single)
+    cell, reach = cells_in_reach(units, centres, threshold)
+    late = rows.column("late").to_numpy().astype(bool)
+    order = np.lexsort((cell, late))
+    units, cell = units[order], cell[order]
+    node, copies = (rows.column(c).to_numpy()[order] for c in ("node", "copies"))
+    small = units.astype(np.float32)
+    doubt = (units.shape[1] + 8) * 2.0 ** -23  # more than single precision may be off by
+    two = rows.column("two")[0].as_py()
     split = int((~late).sum())
-    if rows.column("two")[0].as_py():
-        near = units[:split] @ units[split:].T >= threshold
-        near &= ~(guest[:split, None] & guest[None, split:])
-        a, b = np.nonzero(near)
-        b += split
-    else:
-        near = units @ units.T >= threshold
-        near &= ~(guest[:, None] & guest[None])
-        a, b = np.nonzero(np.triu(near, 1))
-    links = (np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))).astype(np.int64)
-    root = np.arange(len(node))
-    while True:  # hang both ends of every link on the lower root until all agree
-        before = root.copy()
-        least = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, least)
-        np.minimum.at(root, b, least)
-        root = root[root]
-        if (root == before).all():
-            break
+    links, root = np.zeros(len(node), np.int64), np.arange(len(node))
+    starts = np.flatnonzero(np.r_[True, cell[1:split] != cell[:split - 1]]) if split else []
+    for start, stop in zip(starts, [*starts[1:], split]):
+        for begin in range(start, stop, TILE_ROWS):
+            end = min(begin + TILE_ROWS, stop)
+            first = split if two else begin
+            others = first + np.flatnonzero(reach[cell[begin]][cell[first:]])
+            step = TILE_COSINES // (end - begin)
+            for part in (others[i:i + step] for i in range(0, len(others), step)):
+                cosine = (small[begin:end] @ small[part].T).ravel()
+                near = np.flatnonzero(cosine >= threshold - doubt)
+                a, b = begin + near // len(part), part[near % len(part)]
+                linked = (cosine[near] >= threshold + doubt) & (two | (a < b))
+                unsure = np.flatnonzero((cosine[near] < threshold + doubt) & (two | (a < b)))
+                for i in np.split(unsure, range(EXACT_PAIRS, len(unsure), EXACT_PAIRS)):
+                    linked[i] = np.einsum("ij,ij->i", units[a[i]], units[b[i]]) >= threshold
+                a, b = a[linked], b[linked]
+                links += np.bincount(a, copies[b], len(node)).astype(np.int64)
+                links += np.bincount(b, copies[a], len(node)).astype(np.int64)
+                _join(root, a, b)
     found = links > 0
     return pa.RecordBatch.from_arrays([pa.array(node[found]), pa.array(links[found]),
                                        pa.array(node[root[found]])], ["node", "links", "root"])
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Hang the roots of both ends of every link on the lower one until all agree."""
+    while True:
+        high, low = np.maximum(root[a], root[b]), np.minimum(root[a], root[b])
+        apart = high != low
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]

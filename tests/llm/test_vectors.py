@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from hearthbook.llm import vectors
+from hearthbook.llm.common import block_pairs
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string"
 
@@ -60,3 +61,14 @@ def test_no_id_and_no_rows(spark):
     got = vectors.near_vectors(spark.createDataFrame([(None, [1.0], 1, "x"), (4, [1.0], 1, "x")], SCHEMA))
     assert {(r.vec_id, r.n_links, r.kept) for r in got.collect()} == {(None, 0, False), (4, 0, True)}
     assert vectors.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_are_shipped_a_bounded_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 16)
+    dealt = []
+    monkeypatch.setattr(vectors, "block_pairs", lambda *a: dealt.append(block_pairs(*a)) or dealt[-1])
+    points = np.random.default_rng(2).normal(size=(600, 8)).tolist()
+    rows = [(i, v, 1, "x") for i, v in enumerate(points)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == all_pairs(rows)
+    assert dealt[0].count() <= vectors.MOST_BLOCKS * len(rows)
