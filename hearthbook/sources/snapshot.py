@@ -1,7 +1,7 @@
 """Snapshots: dump every table to a folder and restore tables from one.
 
-A snapshot folder holds one JSON-lines dataset per table, rows ordered by
-the table's first column, and a ``_metadata`` dataset with one row per
+A snapshot folder holds one JSON-lines dataset per table, compressed with gzip
+as the text repeats every column's name in every row, rows ordered by the table's first column, and a ``_metadata`` dataset with one row per
 table: table_name, row_count, last_id (largest first-column value), marker,
 exported_at and exported_by.  Timestamps are written with microseconds.
 
@@ -33,7 +33,7 @@ class SnapshotRefused(ValueError):
 
 def _write_json(df: DataFrame, path: str) -> None:
     df.write.option("timestampFormat", TIMESTAMP_FORMAT) \
-        .option("ignoreNullFields", "false").json(path)
+        .option("ignoreNullFields", "false").option("compression", "gzip").json(path)
 
 
 def table_metadata(df: DataFrame, name: str, marker: str, as_of: dt.datetime,
