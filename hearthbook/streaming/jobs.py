@@ -13,9 +13,10 @@ restart from the checkpoint changes nothing:
   sales, the ids used so far, from which the next batch continues
   numbering).  Readers keep only committed attempts, one per batch, so a
   batch replayed after a failure is counted once.
-* Stock and payments keep one state row per item or document in
-  ``applyInPandasWithState`` (no timeout; balances never expire) and fold
-  each group's rows of the micro-batch in ``seq`` order.
+* Stock keeps one state row per item in ``applyInPandasWithState`` (no
+  timeout; balances never expire) and folds each item's rows of the
+  micro-batch in ``seq`` order.  Payments keep status and paid amount of each
+  document alike, many documents to a state row, and fold them together.
 """
 
 from __future__ import annotations
@@ -240,33 +241,51 @@ def stock_sink_verdicts(spark: SparkSession, sink: str) -> DataFrame:
 
 PAY_OUT = ("seq long, doc_kind string, doc_id long, status string, paid long, "
            "increment long, posted boolean, at timestamp")
-PAY_STATE = "status string, paid long"
+PAY_STATE = ("doc_kind array<string>, doc_id array<long>, status array<string>, "
+             "paid array<long>")
+#: Groups that documents are dealt into; the rows of a group are folded at once.
+PAY_GROUPS = 1024
+_DOC = ["doc_kind", "doc_id"]
 
 
 def _pay_state_fn(key, pdfs, state):
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-    if state.exists:
-        status, paid = state.get
-        paid = int(paid)
-    else:
-        first = pdf.iloc[0]
-        status = None if pd.isna(first["stored_status"]) else first["stored_status"]
-        paid = int(first["stored_paid"])
-    rows = []
-    for r in pdf.itertuples(index=False):
-        new_status = None if pd.isna(r.set_status) else r.set_status
-        inc = None
-        if not pd.isna(r.paid_c):
-            inc = int(r.paid_c) - paid
-            paid = int(r.paid_c)
-        if new_status is not None:
-            status = new_status
-        rows.append((int(r.seq), key[0], int(key[1]), status, paid, inc,
-                     inc is not None and inc > 0, r.at))
-    state.update((status, paid))
-    out = pd.DataFrame(rows, columns=["seq", "doc_kind", "doc_id", "status", "paid",
-                                      "increment", "posted", "at"])
-    out["increment"] = out["increment"].astype("Int64")
+    ev = pd.concat(list(pdfs), ignore_index=True).sort_values([*_DOC, "seq"], kind="stable",
+                                                              ignore_index=True)
+    held = dict(zip(("doc_kind", "doc_id", "status", "paid"),
+                    state.get if state.exists else ([], [], [], [])))
+    known = pd.DataFrame({"status": pd.Series(held["status"], dtype=object),
+                          "paid": pd.Series(held["paid"], dtype="int64")})
+    known.index = pd.MultiIndex.from_arrays([pd.Index(held["doc_kind"], dtype=object),
+                                             pd.Index(held["doc_id"], dtype="int64")], names=_DOC)
+    # The row of each event's document in the state, -1 for a document not seen before.
+    at = known.index.get_indexer(pd.MultiIndex.from_frame(ev[_DOC]))
+    seen = at >= 0
+    status, paid = ev["stored_status"].to_numpy(object).copy(), ev["stored_paid"].to_numpy("int64").copy()
+    status[seen], paid[seen] = known["status"].to_numpy()[at[seen]], known["paid"].to_numpy()[at[seen]]
+
+    place = np.arange(len(ev))
+    first = ~ev.duplicated(_DOC).to_numpy()
+    start = np.maximum.accumulate(np.where(first, place, 0))
+
+    def latest(changed, new, old):
+        """Each row's value after it: the document's last change so far, else what it had before."""
+        last = np.maximum.accumulate(np.where(changed, place, -1))
+        return np.where(last >= start, new[np.maximum(last, 0)], old)
+
+    sets, pays = ev["set_status"].notna().to_numpy(), ev["pays"].to_numpy(bool)
+    status_after = latest(sets, ev["set_status"].to_numpy(object), status)
+    paid_after = latest(pays, ev["paid_c"].to_numpy("int64"), paid)
+    paid_before = np.where(first, paid, np.roll(paid_after, 1))
+    increment = paid_after - paid_before
+    out = ev[["seq", *_DOC]].assign(
+        status=status_after, paid=paid_after,
+        increment=pd.Series(increment, dtype="Int64").where(pays, pd.NA),
+        posted=pays & (increment > 0), at=ev["at"])
+    now = out.loc[~out.duplicated(_DOC, keep="last"), [*_DOC, "status", "paid"]]
+    left = known.drop(index=known.index[np.unique(at[seen])]).reset_index()
+    now = pd.concat([left, now]) if len(left) else now
+    state.update(tuple([None if v is None or v != v else v for v in now[c].tolist()]
+                       for c in ("doc_kind", "doc_id", "status", "paid")))
     yield out
 
 
@@ -287,10 +306,12 @@ def payment_stream(updates: DataFrame, invoices: DataFrame, bills: DataFrame) ->
     ev = j.select("seq", "at", "doc_kind", "doc_id",
                   status_set_by(F.col("status"), F.col("amount_paid"), F.col("total_amount"))
                   .alias("set_status"),
-                  (F.col("amount_paid") * 100).cast(LongType()).alias("paid_c"),
+                  F.col("amount_paid").isNotNull().alias("pays"),
+                  F.coalesce((F.col("amount_paid") * 100).cast(LongType()), F.lit(0)).alias("paid_c"),
                   F.col("_ss").alias("stored_status"),
                   (F.col("_sp") * 100).cast(LongType()).alias("stored_paid"))
-    return ev.groupBy("doc_kind", "doc_id").applyInPandasWithState(
+    ev = ev.withColumn("part", F.pmod(F.xxhash64("doc_kind", "doc_id"), F.lit(PAY_GROUPS)))
+    return ev.groupBy("part").applyInPandasWithState(
         _pay_state_fn, PAY_OUT, PAY_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
