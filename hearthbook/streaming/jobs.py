@@ -4,15 +4,17 @@ Requests arrive as files of the request tables in ascending ``seq``; each
 stream ends equal to its batch job over all the input, and a stop and
 restart from the checkpoint changes nothing:
 
-* Repeated deliveries are dropped with a streaming ``dropDuplicates`` on
-  ``seq``, whose seen-set lives in the checkpointed state store.  Nothing is
-  dropped for being late.
+* Repeated deliveries of stock moves and updates are dropped with a streaming
+  ``dropDuplicates`` on ``seq``, whose seen-set lives in the checkpointed
+  state store.  Sales keep no such set: a micro-batch is compared with the
+  stored sales and rejects of those earlier ones whose range of ``seq`` meets
+  its own, mostly none.  Nothing is dropped for being late.
 * Sales and payments are written in ``foreachBatch`` into a new folder per
   micro-batch attempt (``batch_id=N/attempt=A``); nothing is ever replaced or
   deleted.  A progress record written last commits the attempt (and, for
-  sales, the ids used so far, from which the next batch continues
-  numbering).  Readers keep only committed attempts, one per batch, so a
-  batch replayed after a failure is counted once.
+  sales, holds the range of ``seq`` and the ids used so far, from which the
+  next batch continues numbering).  Readers keep only committed attempts, one
+  per batch, so a batch replayed after a failure is counted once.
 * Stock keeps one state row per item in ``applyInPandasWithState`` (no
   timeout; balances never expire) and folds each item's rows of the
   micro-batch in ``seq`` order.  Payments keep status and paid amount of each
@@ -24,6 +26,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType
 
+from hearthbook.functions.ids import key_bounds
 from hearthbook.functions.money import MONEY
 from hearthbook.operators import sales as S
 from hearthbook.operators.billing import BILL, INVOICE, status_set_by
@@ -93,15 +97,36 @@ def read_sink(spark: SparkSession, sink: str, name: str) -> DataFrame | None:
 # ---------------------------------------------------------------- sales
 
 
-def _last_ids(spark: SparkSession, sink: str, batch_id: int) -> tuple[int, int]:
+class _Before(NamedTuple):
+    """What the sale batches before one have left."""
+
+    last_sale_id: int
+    last_item_id: int
+    overlapping: list  # (batch_id, attempt) of those that hold seqs of the batch's range
+
+
+def _sales_before(spark: SparkSession, sink: str, batch_id: int, lo, hi) -> _Before:
     prog = _read_all(spark, sink, PROGRESS)
     if prog is None:
-        return 0, 0
-    done = committed(spark, sink)
-    prog = prog.join(done, ["batch_id", "attempt"], "left_semi")
-    row = prog.filter(F.col("batch_id") < batch_id).agg(
-        F.max("last_sale_id").alias("s"), F.max("last_item_id").alias("i")).first()
-    return int(row["s"] or 0), int(row["i"] or 0)
+        return _Before(0, 0, [])
+    done = prog.filter(F.col("batch_id") < batch_id).groupBy("batch_id").agg(
+        F.max("attempt").alias("attempt"),
+        F.max_by(F.struct("last_sale_id", "last_item_id", "first_seq", "last_seq"), "attempt").alias("p"))
+    meets = (F.col("p.first_seq") <= F.lit(hi)) & (F.col("p.last_seq") >= F.lit(lo))
+    row = done.agg(F.max("p.last_sale_id").alias("s"), F.max("p.last_item_id").alias("i"),
+                   F.collect_list(F.when(meets, F.struct("batch_id", "attempt"))).alias("o")).first()
+    return _Before(int(row["s"] or 0), int(row["i"] or 0), row["o"])
+
+
+def _without_seen(batch: DataFrame, sink: str, overlapping: list, lo, hi) -> DataFrame:
+    """The requests that no earlier batch has stored or rejected."""
+    if not overlapping:
+        return batch
+    folders = [os.path.join(sink, name, f"batch_id={b}", f"attempt={a}")
+               for b, a in overlapping for name in ("sales", "rejects")]
+    seen = batch.sparkSession.read.schema("seq long").parquet(*folders) \
+        .filter(F.col("seq").between(lo, hi))
+    return batch.join(seen, "seq", "left_anti")
 
 
 def sale_batch_writer(sink: str, products: DataFrame, accounts: DataFrame):
@@ -109,28 +134,38 @@ def sale_batch_writer(sink: str, products: DataFrame, accounts: DataFrame):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         attempt = new_attempt()
+        bounds = key_bounds(batch, "seq")
+        lo, hi, _ = bounds
+        before = _sales_before(spark, sink, batch_id, lo, hi)
+        checked = []
+
+        def keep(requests: DataFrame) -> DataFrame:
+            checked.append(requests.persist())
+            return requests
+
         try:
-            last_sale, last_item = _last_ids(spark, sink, batch_id)
-            numbered = S.numbered_sales(batch, last_sale, last_item, products).persist()
-            exact = S.with_exact_amounts(S.accepted_requests(batch))
+            requests = S.numbered_requests(_without_seen(batch, sink, before.overlapping, lo, hi),
+                                           before.last_sale_id, before.last_item_id, bounds, keep)
+            numbered = requests.filter(F.col("reason").isNull())
             _write_batch(S.sales_table(numbered), sink, "sales", batch_id, attempt)
             _write_batch(S.sale_items_table(numbered), sink, "sale_items", batch_id, attempt)
-            _write_batch(S.sale_journal(numbered, products, accounts), sink, "journal_lines",
+            costed = S.with_cogs(numbered.select(*S.JOURNAL_COLUMNS), products)
+            _write_batch(S.sale_journal(costed, products, accounts), sink, "journal_lines",
                          batch_id, attempt)
-            _write_batch(S.loyalty_deltas(exact), sink, "loyalty_deltas", batch_id, attempt)
-            _write_batch(S.sale_rejects(batch), sink, "rejects", batch_id, attempt)
-            ids = numbered.agg(F.max("sale_id").alias("s"),
-                               F.max(F.col("first_item_id") + F.col("line_count") - 1)
-                               .alias("i")).first()
-            progress = spark.createDataFrame(
-                [(int(ids["s"] or last_sale), int(ids["i"] or last_item))],
-                "last_sale_id long, last_item_id long")
+            accepted = checked[0].filter(F.col("reason").isNull())
+            _write_batch(S.loyalty_deltas(accepted), sink, "loyalty_deltas", batch_id, attempt)
+            _write_batch(checked[0].filter(F.col("reason").isNotNull()).select("seq", "reason"), sink,
+                         "rejects", batch_id, attempt)
+            new = accepted.agg(F.count(F.lit(1)).alias("sales"), F.sum("line_count").alias("lines")).first()
+            progress = spark.range(1).select(
+                F.lit(before.last_sale_id + new["sales"]).cast("long").alias("last_sale_id"),
+                F.lit(before.last_item_id + (new["lines"] or 0)).cast("long").alias("last_item_id"),
+                F.lit(lo).cast("long").alias("first_seq"), F.lit(hi).cast("long").alias("last_seq"))
             _write_batch(progress, sink, PROGRESS, batch_id, attempt)
-            numbered.unpersist()
         finally:
-            batch.unpersist()
+            for df in checked:
+                df.unpersist()
 
     return process
 
@@ -140,8 +175,7 @@ def start_sale_stream(spark: SparkSession, requests_path: str, products: DataFra
                       max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the continuous sale job; returns the ``StreamingQuery``."""
     stream = request_stream(spark, requests_path, "sale_requests", max_files_per_trigger)
-    deduped = stream.dropDuplicates(["seq"])
-    w = deduped.writeStream.foreachBatch(sale_batch_writer(sink, products, accounts)) \
+    w = stream.writeStream.foreachBatch(sale_batch_writer(sink, products, accounts)) \
         .option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()

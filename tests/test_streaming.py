@@ -137,3 +137,20 @@ def test_replayed_micro_batch_counts_once(spark, scratch):
     got = J.read_sink(spark, sink, "sales")
     want = S.sales_table(S.numbered_sales(reqs))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_sale_stream_keeps_no_seen_set(spark, scratch):
+    reqs = _sales(spark)
+    src, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "sink", "ckpt"))
+    _feed(reqs, src, [(1, 11), (5, 25)])  # the second file repeats a part of the first
+    query = J.start_sale_stream(spark, src, _products(spark), accounts(spark), sink, ckpt,
+                                max_files_per_trigger=1)
+    query.awaitTermination()
+    assert all(not p.stateOperators for p in query.recentProgress)
+    want = reqs.filter("seq < 25")
+    got = J.read_sink(spark, sink, "sales").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, S.sales_table(S.numbered_sales(want)).collect()))
+    assert sorted(r.seq for r in J.read_sink(spark, sink, "rejects").collect()) == [9, 18]
+    journal = S.sale_journal(S.numbered_sales(want, products=_products(spark)), _products(spark), accounts(spark))
+    assert sorted(map(str, J.read_sink(spark, sink, "journal_lines").select(journal.columns).collect())) == \
+        sorted(map(str, journal.collect()))
