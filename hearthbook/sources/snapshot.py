@@ -108,7 +108,7 @@ def restore_snapshot(spark: SparkSession, snapshot_dir: str, marker: str,
         if df is None:
             df = spark.createDataFrame([], SCHEMAS[name])
         target = os.path.join(out_dir, f"{name}.parquet")
-        df.write.parquet(target)
+        df.write.option("compression", "zstd").parquet(target)
         c = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count")) \
             .select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)

@@ -17,3 +17,10 @@ def test_datasets_are_compressed(spark, small_dir, scratch):
     out = _export(spark, small_dir, scratch)
     parts = [f for f in os.listdir(os.path.join(out, "suppliers")) if f.startswith("part-")]
     assert parts and all(f.endswith(".json.gz") for f in parts)
+
+
+def test_restored_tables_are_compressed_with_zstd(spark, small_dir, scratch):
+    out = os.path.join(scratch, "restored")
+    SN.restore_snapshot(spark, _export(spark, small_dir, scratch), "m", out)
+    parts = [f for f in os.listdir(os.path.join(out, "suppliers.parquet")) if f.startswith("part-")]
+    assert parts and all(f.endswith(".zstd.parquet") for f in parts)
